@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cometlens.operators import aggregates, ranking, selection, windows
+from cometlens.operators import aggregates, hygiene, ranking, residuals, search, selection, summaries, windows
 from cometlens.plans import report
 from cometlens.sources.tables import Tables
 
@@ -139,3 +139,144 @@ def daily_report(
     if dry_run_folder is not None:
         report.write_payloads(payload, dry_run_folder)
     return payload
+
+
+# --- search -----------------------------------------------------------------
+
+def search_targets(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return search.search_targets(t.pointings, t.ephemerides, t.targets)
+
+
+def search_single_target(spark: SparkSession, root: str, objid: int = 1) -> DataFrame:
+    """A full search for one target (objid 1 by default)."""
+    t = Tables(spark, root)
+    return search.search_targets(t.pointings, t.ephemerides, t.targets, objids=[objid])
+
+
+def search_date(spark: SparkSession, root: str, date: str | None = None) -> DataFrame:
+    """All targets in one night's exposures; the latest night by default."""
+    t = Tables(spark, root)
+    night = selection.chosen_night(t.nights, date)
+    return search.search_targets(t.pointings, t.ephemerides, t.targets, nights=night)
+
+
+def undetected_predictions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return residuals.undetected_predictions(t.pointings, t.ephemerides, t.targets, t.detections)
+
+
+def ephemeris_residuals(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return residuals.ephemeris_residuals(t.detections, t.ephemerides, t.targets)
+
+
+def targets_missing_ephemerides(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return residuals.targets_missing_ephemerides(t.targets, t.detections, t.ephemerides)
+
+
+def secular_magnitude_fit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return residuals.secular_magnitude_fit(t.photometry, t.detections, t.ephemerides, t.targets)
+
+
+# --- hygiene and landing checks ---------------------------------------------
+
+def current_photometry(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return hygiene.current_photometry_flagged(t.photometry, t.detections)
+
+
+def duplicate_designations(spark: SparkSession, root: str) -> DataFrame:
+    return hygiene.duplicate_designations(Tables(spark, root).targets)
+
+
+def validate_detections(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return hygiene.validate_detections(t.detections, t.targets, t.pointings)
+
+
+def orphan_products(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return hygiene.orphan_products(t.photometry, t.images, t.detections)
+
+
+def late_pointings(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return hygiene.late_pointings(t.pointings, t.nights)
+
+
+def night_exposure_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return hygiene.night_exposure_counts(t.nights, t.pointings)
+
+
+def field_revisits(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return hygiene.field_revisits(t.pointings, t.nights)
+
+
+def pending_work(spark: SparkSession, root: str, stage: str | None = None, force: bool = False) -> DataFrame:
+    t = Tables(spark, root)
+    return hygiene.pending_work(t.detections, t.photometry, t.images, stage, force)
+
+
+def refresh_scope(
+    spark: SparkSession, root: str, nightids: list[int] | None = None, objids: list[int] | None = None
+) -> DataFrame:
+    """Scope of a refresh; by default after a change of the latest night."""
+    t = Tables(spark, root)
+    changed_nights = (
+        selection.latest_night(t.nights).select("nightid") if nightids is None
+        else spark.createDataFrame([(int(n),) for n in nightids], "nightid bigint")
+    )
+    changed_objids = spark.createDataFrame([(int(o),) for o in (objids or [])], "objid bigint")
+    return hygiene.refresh_scope(t.detections, t.nights, changed_nights, changed_objids)
+
+
+# --- summaries ----------------------------------------------------------------
+
+def target_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return summaries.target_summary(t.detections, t.targets)
+
+
+def night_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return summaries.night_activity(t.nights, t.pointings, t.detections, t.targets, t.photometry)
+
+
+def first_detections(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return summaries.first_detections(t.detections, t.nights)
+
+
+def detection_cadence(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return summaries.detection_cadence(t.detections, t.nights)
+
+
+def band_colors(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return summaries.band_colors(t.photometry, t.detections)
+
+
+def nightly_light_curve(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return summaries.nightly_light_curve(t.photometry, t.detections)
+
+
+def brightness_residuals(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return summaries.brightness_residuals(t.photometry, t.detections)
+
+
+def approx_comet_total(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return summaries.approx_comet_total(t.detections, t.targets)
+
+
+def vmag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return summaries.vmag_quantiles(t.detections, t.targets)
