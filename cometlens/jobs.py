@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cometlens.operators import aggregates, hygiene, ranking, residuals, search, selection, summaries, windows
+from cometlens.operators import aggregates, hygiene, images, ranking, residuals, search, selection, summaries, windows
 from cometlens.plans import report
 from cometlens.sources.tables import Tables
 
@@ -280,3 +280,43 @@ def approx_comet_total(spark: SparkSession, root: str) -> DataFrame:
 def vmag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return summaries.vmag_quantiles(t.detections, t.targets)
+
+
+# --- images -------------------------------------------------------------------
+
+def extract_cutouts(spark: SparkSession, root: str, size: int = 21) -> DataFrame:
+    t = Tables(spark, root)
+    return images.extract_cutouts(t.images, t.detections, size)
+
+
+def reproject_cutouts(spark: SparkSession, root: str, size: int = 21) -> DataFrame:
+    t = Tables(spark, root)
+    return images.reproject_cutouts(images.extract_cutouts(t.images, t.detections, size))
+
+
+def nightly_stacks(spark: SparkSession, root: str, size: int = 21) -> DataFrame:
+    t = Tables(spark, root)
+    return images.nightly_stacks(images.reproject_cutouts(images.extract_cutouts(t.images, t.detections, size)))
+
+
+def sigma_clipped_stacks(spark: SparkSession, root: str, size: int = 21) -> DataFrame:
+    t = Tables(spark, root)
+    projected = images.reproject_cutouts(images.extract_cutouts(t.images, t.detections, size))
+    return images.sigma_clipped_stacks(projected)
+
+
+def aperture_photometry(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return images.aperture_photometry(t.images, t.detections)
+
+
+def image_quality(spark: SparkSession, root: str) -> DataFrame:
+    return images.image_quality(Tables(spark, root).images)
+
+
+def stack_previews(spark: SparkSession, root: str, objid: int | None = None, date: str | None = None) -> DataFrame:
+    """Previews of the nightly stacks, for one target and/or one date (all by default)."""
+    t = Tables(spark, root)
+    stacks = images.nightly_stacks(images.reproject_cutouts(images.extract_cutouts(t.images, t.detections)))
+    nights = None if date is None else selection.night_by_date(t.nights, date)
+    return images.stack_previews(stacks, objid, nights)
