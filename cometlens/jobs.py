@@ -6,10 +6,28 @@ Parameters keep the defaults of the operators they call; pass others by keyword.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cometlens.operators import aggregates, hygiene, images, ranking, residuals, search, selection, summaries, windows
-from cometlens.plans import report
+from cometlens.config import run_folder
+
+from cometlens.operators import (
+    aggregates,
+    hygiene,
+    images,
+    lightcurves,
+    ranking,
+    residuals,
+    search,
+    selection,
+    sky,
+    summaries,
+    windows,
+)
+from cometlens.plans import report, runs, snapshot
+from cometlens.sources import ingest, schemas
+from cometlens.sources.store import Store
 from cometlens.sources.tables import Tables
 
 
@@ -320,3 +338,128 @@ def stack_previews(spark: SparkSession, root: str, objid: int | None = None, dat
     stacks = images.nightly_stacks(images.reproject_cutouts(images.extract_cutouts(t.images, t.detections)))
     nights = None if date is None else selection.night_by_date(t.nights, date)
     return images.stack_previews(stacks, objid, nights)
+
+
+# --- sky and light curves -------------------------------------------------------
+
+def sky_coverage_maps(spark: SparkSession, root: str, nightid: int | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    nights = None if nightid is None else t.nights.filter(t.nights.nightid == nightid)
+    return sky.sky_coverage_maps(t.pointings, t.detections, nights)
+
+
+def approx_sky_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sky.approx_sky_coverage(t.pointings, t.detections)
+
+
+def outburst_score(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return lightcurves.outburst_score(t.photometry, t.detections, t.nights)
+
+
+def light_curve_export(
+    spark: SparkSession, root: str, desg: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """One target's photometry in time order; by default that of objid 1's
+    designation.  With ``folder`` the curve is also written there."""
+    t = Tables(spark, root)
+    wanted = (
+        t.targets.filter(t.targets.objid == 1).select("desg") if desg is None
+        else spark.createDataFrame([(desg,)], "desg string")
+    )
+    curve = lightcurves.light_curve(t.targets, t.detections, t.photometry, t.nights, wanted)
+    if folder is not None:
+        lightcurves.write_light_curve(curve, folder)
+    return curve
+
+
+# --- runs -----------------------------------------------------------------------
+
+def _default_since(tables: Tables) -> dt.datetime:
+    """The previous morning's run: 10:02 on the latest night's date."""
+    latest = selection.latest_night(tables.nights).first()
+    if latest is None:
+        return dt.datetime(1970, 1, 1)
+    return dt.datetime.combine(latest["date"], dt.time(10, 2))
+
+
+def daily_search_run(
+    spark: SparkSession, root: str, since: dt.datetime | None = None, store_folder: str | None = None
+) -> DataFrame:
+    """The daily run into ``store_folder`` (a new folder by default)."""
+    t = Tables(spark, root)
+    store = Store(spark, store_folder or run_folder(spark, "daily-search"))
+    return runs.daily_search_run(t, store, since or _default_since(t))
+
+
+def date_redo_run(
+    spark: SparkSession, root: str, date: str | None = None, store_folder: str | None = None
+) -> DataFrame:
+    """Redo one date (the latest night's by default) into ``store_folder``."""
+    t = Tables(spark, root)
+    store = Store(spark, store_folder or run_folder(spark, "date-redo"))
+    if date is None:
+        latest = selection.latest_night(t.nights).first()
+        if latest is None:
+            return spark.createDataFrame([], schemas.FOUND)
+        date = latest["date"].isoformat()
+    return runs.date_redo_run(t, store, date)
+
+
+def target_add_run(spark: SparkSession, root: str, objid: int = 1, store_folder: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    store = Store(spark, store_folder or run_folder(spark, "target-add"))
+    return runs.target_add_run(t, store, objid)
+
+
+def target_update_run(
+    spark: SparkSession, root: str, objid: int = 1, limits=None, store_folder: str | None = None
+) -> DataFrame:
+    t = Tables(spark, root)
+    store = Store(spark, store_folder or run_folder(spark, "target-update"))
+    return runs.target_update_run(t, store, objid, limits)
+
+
+def browse_snapshot_rebuild(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Rebuild and publish the browse snapshot; returns the published rows."""
+    t = Tables(spark, root)
+    store = Store(spark, store_folder or run_folder(spark, "snapshot"))
+    return snapshot.rebuild_snapshot(store, snapshot.browse_snapshot(t.detections, t.targets, t.nights, t.photometry))
+
+
+def ingest_pointings(spark: SparkSession, root: str, date: str | None = None, store_folder: str | None = None) -> DataFrame:
+    """Load landed pointings (one night or all) into the store's exposure table."""
+    t = Tables(spark, root)
+    store = Store(spark, store_folder or run_folder(spark, "ingest-pointings"))
+    loaded = None if date is None else selection.night_by_date(t.nights, date).select("nightid")
+    current, quarantine = ingest.ingest_pointings(t.pointings, t.nights, loaded)
+    store.replace_nights("quarantine_pointings", quarantine)
+    store.replace_nights("pointings", current)
+    return store.read("pointings", schemas.POINTINGS).select(*ingest.POINTING_COLUMNS)
+
+
+def ingest_ephemerides(
+    spark: SparkSession, root: str, start: dt.date = ingest.EPHEMERIS_START, stop: dt.date = ingest.EPHEMERIS_STOP,
+    objids: list[int] | None = None, store_folder: str | None = None,
+) -> DataFrame:
+    """Upsert landed ephemerides into the store's table; returns the merged rows
+    of the range."""
+    t = Tables(spark, root)
+    store = Store(spark, store_folder or run_folder(spark, "ingest-ephemerides"))
+    new_rows = ingest.ingest_ephemerides(t.ephemerides, t.targets, start, stop, objids).checkpoint()
+    stored = store.read_published("ephemerides", schemas.EPHEMERIDES)
+    store.publish("ephemerides", ingest.upsert_ephemerides(stored, new_rows).checkpoint())
+    return store.read_published("ephemerides", schemas.EPHEMERIDES).join(new_rows.select("objid", "jd"), ["objid", "jd"], "left_semi")
+
+
+def purge_targets(spark: SparkSession, root: str, objids: list[int] | None = None, store_folder: str | None = None) -> DataFrame:
+    """Remove targets' ephemeris and found rows (none by default); returns the
+    remaining found rows, which are also written to the store."""
+    t = Tables(spark, root)
+    store = Store(spark, store_folder or run_folder(spark, "purge"))
+    drop = spark.createDataFrame([(int(o),) for o in (objids or [])], "objid bigint")
+    keep_e, keep_d = hygiene.purge_targets(t.ephemerides, t.detections, drop)
+    store.publish("ephemerides", keep_e)
+    store.replace_nights("detections", keep_d)
+    return store.read("detections", schemas.DETECTIONS).select(*selection.DETECTION_COLUMNS)

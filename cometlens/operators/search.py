@@ -117,13 +117,18 @@ def _cell(v: Column, g: float) -> Column:
 
 
 def find_in_pointings(
-    pointings: DataFrame, segments: DataFrame, max_radius: float, carry: tuple[str, ...] = ()
+    pointings: DataFrame,
+    segments: DataFrame,
+    max_radius: float,
+    carry: tuple[str, ...] = (),
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Search (current) pointings for the positions along ``segments``.
 
     ``max_radius`` must be at least every pointing's radius; it sets the cell
     padding, so a larger value is always correct, only slower.  ``carry`` names
-    further pointing columns to keep.
+    further pointing columns to keep and ``extra`` further interpolated values
+    (from ``LINEAR``).
     """
     g, pad = grid_size(max_radius)
     px, py, pz = unit_vector(F.col("ra"), F.col("dec"))
@@ -153,7 +158,7 @@ def find_in_pointings(
     return m.select(
         "objid", "pid", "nightid", "obsjd", "band",
         ra.alias("ra"), dec.alias("dec"), "separation",
-        *[_linear(c, F.col("f")).alias(c) for c in ("vmag", "ra3sig", "dec3sig")],
+        *[_linear(c, F.col("f")).alias(c) for c in ("vmag", "ra3sig", "dec3sig", *extra)],
         *carry,
     )
 
@@ -166,21 +171,24 @@ def search_targets(
     objids: list[int] | None = None,
     max_radius: float | None = None,
     carry: tuple[str, ...] = (),
+    extra: tuple[str, ...] = (),
+    current: bool = False,
 ) -> DataFrame:
     """Every (target, exposure) pair whose predicted position lies in the footprint.
 
     ``nights`` restricts the exposures searched and ``objids`` the targets.
     ``max_radius`` defaults to the largest footprint radius of the landed
-    pointings, read with one aggregate over that column.
+    pointings, read with one aggregate over that column.  ``current`` says the
+    pointings are already one row per exposure.
     """
-    p = in_nights(current_pointings(pointings), nights)
+    p = in_nights(pointings if current else current_pointings(pointings), nights)
     e = ephemerides if objids is None else ephemerides.filter(F.col("objid").isin(list(objids)))
     seg = ephemeris_segments(current_ephemerides(e, targets))
     if max_radius is None:
         max_radius = pointings.agg(F.max("radius")).first()[0]
     if max_radius is None:
-        return find_in_pointings(p.limit(0), seg, 1.0, carry)
-    return find_in_pointings(p, seg, float(max_radius), carry)
+        return find_in_pointings(p.limit(0), seg, 1.0, carry, extra)
+    return find_in_pointings(p, seg, float(max_radius), carry, extra)
 
 
 def with_foundid(found: DataFrame) -> DataFrame:
