@@ -102,10 +102,15 @@ def _search(tables: Tables, current: DataFrame, objids=None, ephemerides: DataFr
     return with_foundid(found)
 
 
-def _nights_run(tables: Tables, store: Store, touched: DataFrame, run_at: dt.datetime) -> DataFrame:
-    """The night chain shared by the daily and the redo runs."""
+def _nights_run(
+    tables: Tables, store: Store, touched: DataFrame, run_at: dt.datetime, landed: DataFrame | None = None
+) -> DataFrame:
+    """The night chain shared by the daily, redo and streaming runs.
+
+    ``landed`` overrides the landed pointings (all deliveries so far).
+    """
     nights = tables.nights
-    current, quarantine = ingest_pointings(tables.pointings, nights, touched)
+    current, quarantine = ingest_pointings(tables.pointings if landed is None else landed, nights, touched)
     current = current.checkpoint()
     store.replace_nights("pointings", current)
     store.replace_nights("quarantine_pointings", quarantine)

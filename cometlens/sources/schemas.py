@@ -119,6 +119,9 @@ TABLES = {
 
 __all__ = [
     "ArrayType",
+    "LongType",
+    "StructField",
+    "TimestampNTZType",
     "BooleanType",
     "TABLES",
     "TARGETS",
