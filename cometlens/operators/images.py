@@ -66,12 +66,15 @@ def extract_cutouts(images: DataFrame, detections: DataFrame, size: int = 21) ->
         F.sequence(F.lit(0), F.lit(size * size - 1)),
         lambda k: _tile_pixel(F.col("X") - h + k % size, F.col("Y") - h + F.floor(k / size).cast("int")),
     )
+    # the cutout is built in its own step: in one select, a new ``width``
+    # alias would shadow the tile's width inside the pixel expression
+    m = m.withColumn("_cut", cut)
     return m.select(
         "foundid", "objid", "nightid", "band", "sun_angle", "zp",
         (F.col("x") - F.col("X") + h).alias("cx"),
         (F.col("y") - F.col("Y") + h).alias("cy"),
         F.lit(size).alias("width"), F.lit(size).alias("height"),
-        cut.alias("pixels"),
+        F.col("_cut").alias("pixels"),
     )
 
 
