@@ -142,3 +142,67 @@ def vmag_quantiles(detections: DataFrame, targets: DataFrame, accuracy: int = 10
         F.count("*").alias("n"), F.percentile_approx("vmag", [0.1, 0.5, 0.9], accuracy).alias("q")
     )
     return q.select("nightid", "n", F.col("q")[0].alias("q10"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q90"))
+
+
+# DuckDB statements computing the same results (tables registered as views).
+
+_COMET_IDS = """(SELECT objid FROM targets WHERE desg GLOB '[ACP]*' OR desg GLOB '*[0-9]P'
+   OR desg IN ('2060', '4015', '7968', '60558', '118401', '300163', '323137', '457175'))"""
+
+_MEASURED = """(SELECT d.*, p.measured_at, p.flux, p.mag, p.mag_err, p.ostat, p.flag
+  FROM (SELECT DISTINCT * FROM detections) d
+  JOIN (SELECT * FROM photometry QUALIFY row_number() OVER (PARTITION BY foundid ORDER BY measured_at DESC) = 1) p
+  USING (foundid))"""
+
+TARGET_SUMMARY_SQL = """
+SELECT d.objid, t.desg, coalesce(d.objid IN """ + _COMET_IDS + """, false) AND t.desg IS NOT NULL AS is_comet,
+       count(*) AS n_detections, count(DISTINCT nightid) AS n_nights, min(obsjd) AS first_obsjd, max(obsjd) AS last_obsjd,
+       list_sort(list(DISTINCT band)) AS bands, min(vmag) AS brightest_vmag
+FROM (SELECT DISTINCT * FROM detections) d LEFT JOIN targets t USING (objid)
+GROUP BY d.objid, t.desg
+"""
+
+NIGHT_ACTIVITY_SQL = """
+SELECT n.nightid, n.date,
+  (SELECT count(DISTINCT pid) FROM pointings p WHERE p.nightid = n.nightid) AS pointings,
+  (SELECT count(DISTINCT foundid) FROM detections d WHERE d.nightid = n.nightid) AS detections,
+  (SELECT count(DISTINCT objid) FROM detections d WHERE d.nightid = n.nightid) AS targets,
+  (SELECT count(DISTINCT objid) FROM detections d WHERE d.nightid = n.nightid AND objid IN """ + _COMET_IDS + """) AS comets,
+  (SELECT count(DISTINCT foundid) FROM detections d WHERE d.nightid = n.nightid
+     AND foundid IN (SELECT foundid FROM photometry)) AS measured
+FROM nights n
+"""
+
+FIRST_DETECTIONS_SQL = """
+SELECT d.objid, d.foundid, d.nightid, n.date, d.obsjd, d.vmag
+FROM (SELECT DISTINCT * FROM detections
+      QUALIFY row_number() OVER (PARTITION BY objid ORDER BY obsjd, foundid) = 1) d
+LEFT JOIN nights n USING (nightid)
+"""
+
+DETECTION_CADENCE_SQL = """
+WITH days AS (SELECT DISTINCT d.objid, n.date FROM detections d JOIN nights n USING (nightid)),
+gaps AS (SELECT objid, date, date - lag(date) OVER (PARTITION BY objid ORDER BY date) AS gap FROM days)
+SELECT objid, count(*) AS n_nights, min(date) AS first_date, max(date) AS last_date,
+       max(date) - min(date) AS span_days, coalesce(max(gap), 0) AS longest_gap_days
+FROM gaps GROUP BY objid
+"""
+
+BAND_COLORS_SQL = """
+SELECT objid, nightid, n_g, n_r, mean_g, mean_r, mean_g - mean_r AS g_r FROM (
+  SELECT objid, nightid, count(*) FILTER (band = 'g') AS n_g, count(*) FILTER (band = 'r') AS n_r,
+         avg(mag) FILTER (band = 'g') AS mean_g, avg(mag) FILTER (band = 'r') AS mean_r
+  FROM """ + _MEASURED + """ WHERE mag IS NOT NULL AND flag = 0 GROUP BY objid, nightid)
+WHERE n_g > 0 AND n_r > 0
+"""
+
+NIGHTLY_LIGHT_CURVE_SQL = """
+SELECT objid, nightid, band, count(*) AS n, avg(mag) AS mean_mag, min(mag) AS min_mag, max(mag) AS max_mag,
+       min(obsjd) AS first_obsjd, avg(mag_err) AS mean_err
+FROM """ + _MEASURED + """ WHERE mag IS NOT NULL GROUP BY objid, nightid, band
+"""
+
+BRIGHTNESS_RESIDUALS_SQL = """
+SELECT objid, nightid, count(*) AS n, avg(mag - vmag) AS mean_dmag
+FROM """ + _MEASURED + """ WHERE mag IS NOT NULL AND vmag IS NOT NULL GROUP BY objid, nightid
+"""

@@ -17,7 +17,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, places=6):
+def _norm(v, places=9):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
