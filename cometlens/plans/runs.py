@@ -112,26 +112,28 @@ def _nights_run(
     nights = tables.nights
     current, quarantine = ingest_pointings(tables.pointings if landed is None else landed, nights, touched)
     current = current.checkpoint()
-    store.replace_nights("pointings", current)
-    store.replace_nights("quarantine_pointings", quarantine)
-    store.replace_nights("exposure_counts", night_exposure_counts(nights.join(touched, "nightid", "left_semi"), current))
+    store.replace_nights("pointings", current, touched)
+    store.replace_nights("quarantine_pointings", quarantine, touched)
+    store.replace_nights(
+        "exposure_counts", night_exposure_counts(nights.join(touched, "nightid", "left_semi"), current), touched
+    )
 
     found = _search(tables, current).checkpoint()
-    store.replace_nights("found", found)
+    store.replace_nights("found", found, touched)
 
     store.publish("orphans", _orphans(store, touched))
 
     products = _products(tables.images, found, run_at)
     for name in ("cutouts", "projected", "stacks"):
-        store.replace_nights(name, products[name])
-    store.replace_nights("photometry", _scored(store, nights, products["photometry"], touched, ["nightid"]))
+        store.replace_nights(name, products[name], touched)
+    store.replace_nights("photometry", _scored(store, nights, products["photometry"], touched, ["nightid"]), touched)
 
     snapshot = browse_snapshot(
         found_as_detections(store.read("found", STORED_FOUND), run_at), tables.targets, nights,
         store.read("photometry", STORED_PHOTOMETRY).drop("objid", "nightid"),
     )
     rebuild_snapshot(store, snapshot)
-    store.replace_nights("sky", sky_coverage_maps(current, found_as_detections(found, run_at)))
+    store.replace_nights("sky", sky_coverage_maps(current, found_as_detections(found, run_at)), touched)
     return store.read("found", STORED_FOUND).join(touched, "nightid", "left_semi").select(*FOUND_COLUMNS)
 
 

@@ -4,7 +4,9 @@ Two kinds of table:
 
 * night-partitioned tables (``nightid=...`` folders), rewritten one night at a
   time with Spark's dynamic partition overwrite, so a run touches only the
-  nights it recomputed;
+  nights it recomputed.  Each rewritten night also gets one marker row
+  (``_live`` false, other columns NULL), so a night whose new content is empty
+  still replaces its old files; readers drop the markers;
 * versioned tables, written whole to a new version folder; a small manifest
   row is appended only after the data write succeeded, and readers take the
   newest listed version, so a failed rebuild leaves the previous one readable.
@@ -21,10 +23,13 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from cometlens.config import checkpoint_root
 
+# Column telling real rows (true) from night markers (false).
+LIVE = "_live"
+
 
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
@@ -77,12 +82,33 @@ class Store:
         return f"{self.path}/{name}"
 
     def read(self, name: str, schema: StructType) -> DataFrame:
+        """The live rows of a night-partitioned table (empty before the first write)."""
+        stored = StructType(schema.fields + [StructField(LIVE, BooleanType())])
+        df = _read_or_empty(self.spark, self.table_path(name), stored)
+        return df.filter(F.col(LIVE)).select(*schema.fieldNames())
+
+    def read_batches(self, name: str, schema: StructType) -> DataFrame:
+        """All rows of a table written as one folder per stream batch."""
         return _read_or_empty(self.spark, self.table_path(name), schema)
 
-    def replace_nights(self, name: str, df: DataFrame) -> None:
-        """Replace the ``nightid`` partitions present in ``df``; others stay."""
+    def replace_nights(self, name: str, df: DataFrame, nights: DataFrame | None = None) -> None:
+        """Replace the ``nightid`` partitions present in ``df`` and in ``nights``.
+
+        Nights listed in ``nights`` are rewritten even when ``df`` has no row
+        for them, which empties them.  Other nights stay as they were.
+        """
+        rows = df.withColumn(LIVE, F.lit(True))
+        if nights is not None:
+            markers = nights.select("nightid").distinct().select(
+                *[
+                    F.col("nightid") if f.name == "nightid" else F.lit(None).cast(f.dataType).alias(f.name)
+                    for f in df.schema.fields
+                ],
+                F.lit(False).alias(LIVE),
+            )
+            rows = rows.unionByName(markers)
         (
-            df.write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("nightid")
             .parquet(self.table_path(name))
@@ -97,8 +123,9 @@ class Store:
         stale = old.join(drop, keys, "left_semi")
         affected = new_rows.select("nightid").unionByName(stale.select("nightid")).distinct()
         kept = old.join(affected, "nightid", "left_semi").join(drop, keys, "left_anti")
+        affected = affected.checkpoint()
         merged = kept.unionByName(new_rows.select(*old.columns)).checkpoint()
-        self.replace_nights(name, merged)
+        self.replace_nights(name, merged, affected)
 
     def publish(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
         return publish_version(df, self.table_path(name), partition_by)
