@@ -122,6 +122,7 @@ def find_in_pointings(
     max_radius: float,
     carry: tuple[str, ...] = (),
     extra: tuple[str, ...] = (),
+    landed: DataFrame | None = None,
 ) -> DataFrame:
     """Search (current) pointings for the positions along ``segments``.
 
@@ -138,8 +139,9 @@ def find_in_pointings(
         day_of(F.col("obsjd")).alias("day"),
     ).select("*", _cell(F.col("px"), g).alias("ix"), _cell(F.col("py"), g).alias("iy"), _cell(F.col("pz"), g).alias("iz"))
 
-    # only the days that have pointings need their cells expanded
-    days = p.select("day").distinct()
+    # only the days that have pointings need their cells expanded; the day list
+    # comes from the landed rows (a superset), aggregated map-side
+    days = (landed if landed is not None else pointings).select(day_of(F.col("obsjd")).alias("day")).distinct()
     s = _segment_days(segments).join(days, "day", "left_semi")
     reach = F.lit(pad) + (F.lit(1.0) - F.cos(F.col("theta") / 2.0))
     for axis in ("x", "y", "z"):
@@ -181,6 +183,7 @@ def search_targets(
     pointings, read with one aggregate over that column.  ``current`` says the
     pointings are already one row per exposure.
     """
+    landed = in_nights(pointings, nights)
     p = in_nights(pointings if current else current_pointings(pointings), nights)
     e = ephemerides if objids is None else ephemerides.filter(F.col("objid").isin(list(objids)))
     seg = ephemeris_segments(current_ephemerides(e, targets))
@@ -188,7 +191,7 @@ def search_targets(
         max_radius = pointings.agg(F.max("radius")).first()[0]
     if max_radius is None:
         return find_in_pointings(p.limit(0), seg, 1.0, carry, extra)
-    return find_in_pointings(p, seg, float(max_radius), carry, extra)
+    return find_in_pointings(p, seg, float(max_radius), carry, extra, landed)
 
 
 def with_foundid(found: DataFrame) -> DataFrame:
