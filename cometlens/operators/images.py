@@ -35,7 +35,7 @@ def _median(sorted_values: Column) -> Column:
 def tile_position(detections: DataFrame, images: DataFrame) -> DataFrame:
     """Distinct detections on their exposure's tile with pixel position (x, y).
 
-    Detections whose nearest pixel (X, Y) falls outside the tile give no row.
+    Detections whose nearest pixel (px, py) falls outside the tile give no row.
     """
     d = distinct_detections(detections).select(
         "foundid", "objid", "nightid", "pid", "band", "sun_angle",
@@ -45,9 +45,10 @@ def tile_position(detections: DataFrame, images: DataFrame) -> DataFrame:
     x = (F.col("width") - 1) / 2.0 + wrap180(F.col("t_ra") - F.col("ra")) * F.cos(F.radians("dec")) / F.col("deg_per_px")
     y = (F.col("height") - 1) / 2.0 + (F.col("t_dec") - F.col("dec")) / F.col("deg_per_px")
     m = m.withColumn("x", x).withColumn("y", y)
-    m = m.withColumn("X", F.floor(F.col("x") + 0.5).cast("int")).withColumn("Y", F.floor(F.col("y") + 0.5).cast("int"))
+    # nearest pixel; Spark names are case-insensitive, so not "X" beside "x"
+    m = m.withColumn("px", F.floor(F.col("x") + 0.5).cast("int")).withColumn("py", F.floor(F.col("y") + 0.5).cast("int"))
     return m.filter(
-        (F.col("X") >= 0) & (F.col("X") < F.col("width")) & (F.col("Y") >= 0) & (F.col("Y") < F.col("height"))
+        (F.col("px") >= 0) & (F.col("px") < F.col("width")) & (F.col("py") >= 0) & (F.col("py") < F.col("height"))
     )
 
 
@@ -64,15 +65,15 @@ def extract_cutouts(images: DataFrame, detections: DataFrame, size: int = 21) ->
     m = tile_position(detections, images)
     cut = F.transform(
         F.sequence(F.lit(0), F.lit(size * size - 1)),
-        lambda k: _tile_pixel(F.col("X") - h + k % size, F.col("Y") - h + F.floor(k / size).cast("int")),
+        lambda k: _tile_pixel(F.col("px") - h + k % size, F.col("py") - h + F.floor(k / size).cast("int")),
     )
     # the cutout is built in its own step: in one select, a new ``width``
     # alias would shadow the tile's width inside the pixel expression
     m = m.withColumn("_cut", cut)
     return m.select(
         "foundid", "objid", "nightid", "band", "sun_angle", "zp",
-        (F.col("x") - F.col("X") + h).alias("cx"),
-        (F.col("y") - F.col("Y") + h).alias("cy"),
+        (F.col("x") - F.col("px") + h).alias("cx"),
+        (F.col("y") - F.col("py") + h).alias("cy"),
         F.lit(size).alias("width"), F.lit(size).alias("height"),
         F.col("_cut").alias("pixels"),
     )
@@ -215,9 +216,9 @@ def aperture_photometry(
     m = tile_position(detections, images)
 
     def entry(i: Column) -> Column:
-        px = (i % F.col("width")).cast("double")
-        py = F.floor(i / F.col("width")).cast("double")
-        d = F.sqrt((px - F.col("x")) ** 2 + (py - F.col("y")) ** 2)
+        ix = (i % F.col("width")).cast("double")
+        iy = F.floor(i / F.col("width")).cast("double")
+        d = F.sqrt((ix - F.col("x")) ** 2 + (iy - F.col("y")) ** 2)
         return F.struct(F.get(F.col("pixels"), i).alias("v"), d.alias("d"))
 
     m = m.withColumn("pd", F.transform(F.sequence(F.lit(0), F.col("width") * F.col("height") - 1), entry))

@@ -35,7 +35,11 @@ def ephemeris_residuals(detections: DataFrame, ephemerides: DataFrame, targets:
         (separation_deg(F.col("ra"), F.col("dec"), F.col("ra_pred"), F.col("dec_pred")) * 3600.0).alias("sep"),
         "ra3sig_pred", "dec3sig_pred",
     )
-    within = (F.abs("dra") <= F.col("ra3sig_pred")) & (F.abs("ddec") <= F.col("dec3sig_pred"))
+    # NULL when either uncertainty is NULL (SQL's false AND NULL would be false)
+    within = F.when(
+        F.col("ra3sig_pred").isNotNull() & F.col("dec3sig_pred").isNotNull(),
+        (F.abs("dra") <= F.col("ra3sig_pred")) & (F.abs("ddec") <= F.col("dec3sig_pred")),
+    )
     return m.select("foundid", "objid", "nightid", "dra", "ddec", "sep", within.alias("within_3sig"))
 
 

@@ -98,3 +98,9 @@ def test_image_quality(spark):
     img = tile(spark, [1.0, None, 65535.0, 4.0, 5.0, None], 3, 2, zp=None)
     q = images.image_quality(img).first()
     assert (q.n_values, q.shape_ok, q.masked, q.saturated, q.median, q.zp_missing) == (6, True, 2, 1, 4.5, True)
+
+
+def test_subpixel_position_is_kept(spark):
+    img = tile(spark, [1.0] * (15 * 15), 15, 15)
+    c = images.extract_cutouts(img, found_at(spark, 0.3, -0.2), size=5).first()
+    assert abs(c.cx - 2.3) < 1e-6 and abs(c.cy - 1.8) < 1e-6
