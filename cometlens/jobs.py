@@ -447,9 +447,9 @@ def ingest_ephemerides(
     of the range."""
     t = Tables(spark, root)
     store = Store(spark, store_folder or run_folder(spark, "ingest-ephemerides"))
-    new_rows = ingest.ingest_ephemerides(t.ephemerides, t.targets, start, stop, objids).checkpoint()
+    new_rows = ingest.ingest_ephemerides(t.ephemerides, t.targets, start, stop, objids).persist()
     stored = store.read_published("ephemerides", schemas.EPHEMERIDES)
-    store.publish("ephemerides", ingest.upsert_ephemerides(stored, new_rows).checkpoint())
+    store.publish("ephemerides", ingest.upsert_ephemerides(stored, new_rows))
     return store.read_published("ephemerides", schemas.EPHEMERIDES).join(new_rows.select("objid", "jd"), ["objid", "jd"], "left_semi")
 
 

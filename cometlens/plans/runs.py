@@ -33,7 +33,7 @@ from cometlens.sources.ingest import (
     ingest_pointings,
     upsert_ephemerides,
 )
-from cometlens.sources.store import Store
+from cometlens.sources.store import Store, cut_lineage
 from cometlens.sources.tables import Tables, current_pointings
 
 FOUND_COLUMNS = [f.name for f in schemas.FOUND.fields]
@@ -69,8 +69,8 @@ def found_as_detections(found: DataFrame, found_at) -> DataFrame:
 
 def _products(images: DataFrame, found: DataFrame, run_at) -> dict[str, DataFrame]:
     det = found_as_detections(found, run_at)
-    cut = imaging.extract_cutouts(images, det).checkpoint()
-    proj = imaging.reproject_cutouts(cut).checkpoint()
+    cut = imaging.extract_cutouts(images, det).persist()
+    proj = imaging.reproject_cutouts(cut).persist()
     stacks = imaging.nightly_stacks(proj)
     ap = imaging.aperture_photometry(images, det).join(det.select("foundid", "objid", "nightid"), "foundid")
     phot = ap.select(
@@ -90,7 +90,6 @@ def _scored(store: Store, nights: DataFrame, new_phot: DataFrame, scope: DataFra
         new_phot.join(scores, "foundid", "left")
         .withColumn("ostat", F.col("_score"))
         .drop("_score")
-        .checkpoint()
     )
 
 
@@ -111,14 +110,14 @@ def _nights_run(
     """
     nights = tables.nights
     current, quarantine = ingest_pointings(tables.pointings if landed is None else landed, nights, touched)
-    current = current.checkpoint()
+    current = current.persist()
     store.replace_nights("pointings", current, touched)
     store.replace_nights("quarantine_pointings", quarantine, touched)
     store.replace_nights(
         "exposure_counts", night_exposure_counts(nights.join(touched, "nightid", "left_semi"), current), touched
     )
 
-    found = _search(tables, current).checkpoint()
+    found = _search(tables, current).persist()
     store.replace_nights("found", found, touched)
 
     store.publish("orphans", _orphans(store, touched))
@@ -126,7 +125,9 @@ def _nights_run(
     products = _products(tables.images, found, run_at)
     for name in ("cutouts", "projected", "stacks"):
         store.replace_nights(name, products[name], touched)
-    store.replace_nights("photometry", _scored(store, nights, products["photometry"], touched, ["nightid"]), touched)
+    store.replace_nights(
+        "photometry", cut_lineage(_scored(store, nights, products["photometry"], touched, ["nightid"])), touched
+    )
 
     snapshot = browse_snapshot(
         found_as_detections(store.read("found", STORED_FOUND), run_at), tables.targets, nights,
@@ -134,6 +135,8 @@ def _nights_run(
     )
     rebuild_snapshot(store, snapshot)
     store.replace_nights("sky", sky_coverage_maps(current, found_as_detections(found, run_at)), touched)
+    for df in (current, found, products["cutouts"], products["projected"]):
+        df.unpersist()
     return store.read("found", STORED_FOUND).join(touched, "nightid", "left_semi").select(*FOUND_COLUMNS)
 
 
@@ -148,7 +151,7 @@ def _orphans(store: Store, scope: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.checkpoint()
+    return out
 
 
 def daily_search_run(tables: Tables, store: Store, since: dt.datetime) -> DataFrame:
@@ -157,13 +160,13 @@ def daily_search_run(tables: Tables, store: Store, since: dt.datetime) -> DataFr
     The run's clock (``measured_at`` of new photometry) is ``since``, so a rerun
     with the same ``since`` writes the same rows.
     """
-    touched = tables.pointings.filter(F.col("ingested_at") > F.lit(since)).select("nightid").distinct().checkpoint()
+    touched = tables.pointings.filter(F.col("ingested_at") > F.lit(since)).select("nightid").distinct().persist()
     return _nights_run(tables, store, touched, since)
 
 
 def date_redo_run(tables: Tables, store: Store, date: str | dt.date, run_at: dt.datetime | None = None) -> DataFrame:
     """Redo one observing date from scratch; an unknown date changes nothing."""
-    night = night_by_date(tables.nights, date).select("nightid").checkpoint()
+    night = night_by_date(tables.nights, date).select("nightid").persist()
     if night.isEmpty():
         return store.spark.createDataFrame([], schemas.FOUND)
     if run_at is None:
@@ -187,18 +190,18 @@ def target_add_run(
     """
     spark = store.spark
     one = spark.createDataFrame([(int(objid),)], "objid bigint")
-    eph = ingest_ephemerides(tables.ephemerides, tables.targets, objids=[objid]).checkpoint()
+    eph = ingest_ephemerides(tables.ephemerides, tables.targets, objids=[objid]).persist()
     stored_eph = store.read_published("ephemerides", schemas.EPHEMERIDES)
     if replace_ephemeris:
         stored_eph = stored_eph.join(one, "objid", "left_anti")
-    store.publish("ephemerides", upsert_ephemerides(stored_eph, eph).checkpoint())
+    store.publish("ephemerides", upsert_ephemerides(stored_eph, eph))
 
     current = current_pointings(tables.pointings)
     if limits is not None:
         lo, hi = limits
         window = tables.nights.filter((F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(hi))).select("nightid")
         current = current.join(window, "nightid", "left_semi")
-    found = _search(tables, current, objids=[objid], ephemerides=eph).checkpoint()
+    found = _search(tables, current, objids=[objid], ephemerides=eph).persist()
     store.merge_nights("found", STORED_FOUND, found, one, ["objid"])
 
     products = _products(tables.images, found, run_at)
@@ -213,6 +216,8 @@ def target_add_run(
         store.read("photometry", STORED_PHOTOMETRY).drop("objid", "nightid"),
     )
     rebuild_snapshot(store, snapshot)
+    for df in (eph, found, products["cutouts"], products["projected"]):
+        df.unpersist()
     return store.read("found", STORED_FOUND).filter(F.col("objid") == F.lit(int(objid))).select(*FOUND_COLUMNS)
 
 
@@ -221,7 +226,7 @@ def purge_target(store: Store, objid: int) -> None:
     one = store.spark.createDataFrame([(int(objid),)], "objid bigint")
     empty_found = store.spark.createDataFrame([], STORED_FOUND)
     stored_eph = store.read_published("ephemerides", schemas.EPHEMERIDES)
-    store.publish("ephemerides", stored_eph.join(one, "objid", "left_anti").checkpoint())
+    store.publish("ephemerides", stored_eph.join(one, "objid", "left_anti"))
     for name, schema in (("found", STORED_FOUND), ("cutouts", CUTOUT), ("projected", PROJECTED), ("stacks", STACK), ("photometry", STORED_PHOTOMETRY)):
         store.merge_nights(name, schema, store.spark.createDataFrame([], schema) if name != "found" else empty_found, one, ["objid"])
 

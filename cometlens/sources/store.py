@@ -12,7 +12,8 @@ Two kinds of table:
   newest listed version, so a failed rebuild leaves the previous one readable.
 
 A run that rewrites rows it has just read cuts the lineage with
-``checkpoint()`` (into the shared ``spark.checkpoint.dir``) first.
+``checkpoint()`` (into the shared ``spark.checkpoint.dir``) first; frames that
+are only reused by several writes are persisted instead.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import AtomicType, BooleanType, StructField, StructType
 
 from cometlens.config import checkpoint_root
 
@@ -31,6 +33,18 @@ from cometlens.config import checkpoint_root
 LIVE = "_live"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and return a frame reading it.
+
+    Needed before rewriting a table the frame was read from.  The frame is
+    cached first, so the checkpoint does not compute it a second time.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -107,8 +121,13 @@ class Store:
                 F.lit(False).alias(LIVE),
             )
             rows = rows.unionByName(markers)
+        # Range-partition on (nightid, a row key) so each night is written by
+        # one or a few tasks: few files per night, and a hot night still
+        # spreads over several tasks.
+        spread = [f.name for f in df.schema.fields if f.name != "nightid" and isinstance(f.dataType, AtomicType)][:1]
         (
-            rows.write.mode("overwrite")
+            rows.repartitionByRange("nightid", *spread)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("nightid")
             .parquet(self.table_path(name))
@@ -123,8 +142,8 @@ class Store:
         stale = old.join(drop, keys, "left_semi")
         affected = new_rows.select("nightid").unionByName(stale.select("nightid")).distinct()
         kept = old.join(affected, "nightid", "left_semi").join(drop, keys, "left_anti")
-        affected = affected.checkpoint()
-        merged = kept.unionByName(new_rows.select(*old.columns)).checkpoint()
+        affected = cut_lineage(affected)
+        merged = cut_lineage(kept.unionByName(new_rows.select(*old.columns)))
         self.replace_nights(name, merged, affected)
 
     def publish(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
