@@ -24,7 +24,12 @@ SNAP = 1e-9
 
 
 def _median(sorted_values: Column) -> Column:
-    """Median of an ascending array without NULLs; NULL when empty."""
+    """Median of an ascending array without NULLs; NULL when empty.
+
+    The argument is referenced several times; pass a column or a lambda
+    variable, not an expression, since array functions are interpreted
+    without common-subexpression elimination.
+    """
     n = F.size(sorted_values)
     mid = F.floor(n / 2).cast("int")
     return F.when(n == 0, F.lit(None).cast("double")).when(
@@ -149,11 +154,11 @@ def nightly_stacks(projected: DataFrame) -> DataFrame:
     """Per target, night and filter: the per-pixel median of projected cutouts."""
     g = _grouped(projected)
 
-    def pixel(i: Column) -> Column:
-        values = F.array_sort(F.filter(F.transform(F.col("stack"), lambda a: F.get(a, i)), lambda v: v.isNotNull()))
-        return _median(values)
+    def column_values(i: Column) -> Column:
+        return F.array_sort(F.filter(F.transform(F.col("stack"), lambda a: F.get(a, i)), lambda v: v.isNotNull()))
 
-    pixels = F.transform(F.sequence(F.lit(0), F.col("width") * F.col("height") - 1), pixel)
+    g = g.withColumn("_sorted", F.transform(F.sequence(F.lit(0), F.col("width") * F.col("height") - 1), column_values))
+    pixels = F.transform("_sorted", _median)
     return g.select("objid", "nightid", "band", "n_images", "width", "height", pixels.alias("pixels"))
 
 
@@ -221,7 +226,17 @@ def aperture_photometry(
         d = F.sqrt((ix - F.col("x")) ** 2 + (iy - F.col("y")) ** 2)
         return F.struct(F.get(F.col("pixels"), i).alias("v"), d.alias("d"))
 
-    m = m.withColumn("pd", F.transform(F.sequence(F.lit(0), F.col("width") * F.col("height") - 1), entry))
+    # only pixels within r_out of the target can count: visit its bounding box
+    reach = max(r, r_out)
+    x_lo = F.greatest(F.ceil(F.col("x") - reach), F.lit(0)).cast("int")
+    x_hi = F.least(F.floor(F.col("x") + reach), F.col("width") - 1).cast("int")
+    y_lo = F.greatest(F.ceil(F.col("y") - reach), F.lit(0)).cast("int")
+    y_hi = F.least(F.floor(F.col("y") + reach), F.col("height") - 1).cast("int")
+    box = F.flatten(F.transform(
+        F.sequence(y_lo, y_hi),
+        lambda yy: F.transform(F.sequence(x_lo, x_hi), lambda xx: yy * F.col("width") + xx),
+    ))
+    m = m.withColumn("pd", F.transform(box, entry))
     m = m.withColumn("ap", F.transform(F.filter("pd", lambda e: e["v"].isNotNull() & (e["d"] <= r)), lambda e: e["v"]))
     m = m.withColumn(
         "ann",
@@ -252,14 +267,14 @@ def aperture_photometry(
 
 def image_quality(images: DataFrame) -> DataFrame:
     """Shape, masked and saturated pixel counts and the median level per tile."""
-    valid = F.array_sort(F.filter("pixels", lambda v: v.isNotNull()))
-    return images.select(
+    q = images.withColumn("_valid", F.array_sort(F.filter("pixels", lambda v: v.isNotNull())))
+    return q.select(
         "pid",
         F.size("pixels").cast("bigint").alias("n_values"),
         (F.size("pixels") == F.col("width") * F.col("height")).alias("shape_ok"),
-        F.size(F.filter("pixels", lambda v: v.isNull())).cast("bigint").alias("masked"),
-        F.size(F.filter("pixels", lambda v: v >= 65535)).cast("bigint").alias("saturated"),
-        _median(valid).alias("median"),
+        (F.size("pixels") - F.size("_valid")).cast("bigint").alias("masked"),
+        F.size(F.filter("_valid", lambda v: v >= 65535)).cast("bigint").alias("saturated"),
+        _median(F.col("_valid")).alias("median"),
         F.col("zp").isNull().alias("zp_missing"),
     )
 
