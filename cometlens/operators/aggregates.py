@@ -26,31 +26,45 @@ def gated_comets(
     return only_comets(d, targets)
 
 
-def _bin_order(vmag):
-    expr = None
-    for order, _, lo, hi in MAGNITUDE_BINS:
-        cond = (vmag > F.lit(lo)) & (vmag <= F.lit(hi))
-        expr = F.when(cond, F.lit(order)) if expr is None else expr.when(cond, F.lit(order))
-    return expr
-
-
-def magnitude_coverage(
-    detections: DataFrame, targets: DataFrame, nights: DataFrame, radius: float = 150.0
+def night_target_facts(
+    detections: DataFrame, targets: DataFrame, nights: DataFrame | None = None, radius: float = 150.0
 ) -> DataFrame:
-    """Distinct gated comets per night in each magnitude bin; 0 for empty bins.
+    """Per (nightid, comet): everything the comet sections need, in one pass.
 
-    The bins are disjoint, so each detection lands in at most one and a single
-    aggregation serves all four.  Every night row gets all four bins.
+    From distinct detections: ``c`` (all rows), ``gated`` (1 when a row passes
+    the uncertainty gate), ``b1``..``b4`` (1 when a gated row falls in that
+    magnitude bin), and the mean and count of gated magnitudes.  The comet test
+    depends only on objid, so it is applied to this small table, after the
+    aggregation has combined rows map-side.
     """
-    counts = (
-        gated_comets(detections, targets, nights, radius)
-        .withColumn("bin_order", _bin_order(F.col("vmag")))
-        .filter(F.col("bin_order").isNotNull())
-        .groupBy("nightid", "bin_order")
-        .agg(F.count_distinct("objid").alias("comets"))
+    d = in_nights(distinct_detections(detections), nights)
+    g = gate(radius)
+    with_mag = g & F.col("vmag").isNotNull()
+    flags = [
+        F.max(F.when(g & (F.col("vmag") > F.lit(lo)) & (F.col("vmag") <= F.lit(hi)), 1).otherwise(0)).alias(f"b{order}")
+        for order, _, lo, hi in MAGNITUDE_BINS
+    ]
+    facts = d.groupBy("nightid", "objid").agg(
+        F.count("*").alias("c"),
+        F.max(F.when(g, 1).otherwise(0)).alias("gated"),
+        *flags,
+        F.avg(F.when(with_mag, F.col("vmag"))).alias("meanv"),
+        F.count(F.when(with_mag, 1)).alias("n"),
     )
-    bins = F.array(*[F.struct(F.lit(o).alias("bin_order"), F.lit(label).alias("bin")) for o, label, _, _ in MAGNITUDE_BINS])
-    grid = nights.select("nightid", F.explode(bins).alias("b")).select("nightid", "b.bin_order", "b.bin")
+    return only_comets(facts, targets)
+
+
+def coverage_from_facts(facts: DataFrame, nights: DataFrame) -> DataFrame:
+    """Distinct comets per night and magnitude bin; every night gets all bins."""
+    per_night = facts.groupBy("nightid").agg(*[F.sum(f"b{o}").alias(f"b{o}") for o, _, _, _ in MAGNITUDE_BINS])
+    bins = F.array(*[
+        F.struct(F.lit(o).alias("bin_order"), F.lit(label).alias("bin"), F.col(f"b{o}").alias("comets"))
+        for o, label, _, _ in MAGNITUDE_BINS
+    ])
+    counts = per_night.select("nightid", F.explode(bins).alias("b")).select("nightid", "b.bin_order", "b.comets")
+    grid = nights.select("nightid", F.explode(F.array(*[
+        F.struct(F.lit(o).alias("bin_order"), F.lit(label).alias("bin")) for o, label, _, _ in MAGNITUDE_BINS
+    ])).alias("b")).select("nightid", "b.bin_order", "b.bin")
     return grid.join(counts, ["nightid", "bin_order"], "left").select(
         "nightid",
         F.col("bin_order").cast("int"),
@@ -59,33 +73,46 @@ def magnitude_coverage(
     )
 
 
+def total_from_facts(facts: DataFrame) -> DataFrame:
+    return facts.filter(F.col("gated") == 1).groupBy("nightid").agg(F.count("*").alias("n"))
+
+
+def mean_from_facts(facts: DataFrame) -> DataFrame:
+    return facts.filter(F.col("n") > 0).select("nightid", "objid", "meanv", "n")
+
+
+def counts_from_facts(facts: DataFrame) -> DataFrame:
+    return facts.select("nightid", "objid", "c")
+
+
+def magnitude_coverage(
+    detections: DataFrame, targets: DataFrame, nights: DataFrame, radius: float = 150.0
+) -> DataFrame:
+    """Distinct gated comets per night in each magnitude bin; 0 for empty bins.
+
+    A comet counts in every bin one of its gated detections falls in; NULL and
+    out-of-range magnitudes count in none.
+    """
+    return coverage_from_facts(night_target_facts(detections, targets, nights, radius), nights)
+
+
 def comet_total(
     detections: DataFrame, targets: DataFrame, nights: DataFrame | None = None, radius: float = 150.0
 ) -> DataFrame:
     """Distinct gated comets per night at any magnitude, NULL included."""
-    return (
-        gated_comets(detections, targets, nights, radius)
-        .groupBy("nightid")
-        .agg(F.count_distinct("objid").alias("n"))
-    )
+    return total_from_facts(night_target_facts(detections, targets, nights, radius))
 
 
 def mean_magnitude(
     detections: DataFrame, targets: DataFrame, nights: DataFrame | None = None, radius: float = 150.0
 ) -> DataFrame:
     """Mean predicted V per night and gated comet, over rows with a magnitude."""
-    return (
-        gated_comets(detections, targets, nights, radius)
-        .filter(F.col("vmag").isNotNull())
-        .groupBy("nightid", "objid")
-        .agg(F.avg("vmag").alias("meanv"), F.count("*").alias("n"))
-    )
+    return mean_from_facts(night_target_facts(detections, targets, nights, radius))
 
 
 def detection_counts(detections: DataFrame, targets: DataFrame, nights: DataFrame | None = None) -> DataFrame:
     """Distinct detections per night and comet, with no gate or magnitude test."""
-    d = only_comets(in_nights(distinct_detections(detections), nights), targets)
-    return d.groupBy("nightid", "objid").agg(F.count("*").alias("c"))
+    return counts_from_facts(night_target_facts(detections, targets, nights))
 
 
 def measured_detections(photometry: DataFrame, detections: DataFrame) -> DataFrame:
