@@ -463,3 +463,15 @@ def purge_targets(spark: SparkSession, root: str, objids: list[int] | None = Non
     store.publish("ephemerides", keep_e)
     store.replace_nights("detections", keep_d)
     return store.read("detections", schemas.DETECTIONS).select(*selection.DETECTION_COLUMNS)
+
+
+# --- survey efficiency and motion ---------------------------------------------
+
+def night_completeness(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return residuals.night_completeness(t.pointings, t.ephemerides, t.targets, t.detections, t.nights)
+
+
+def rate_of_motion(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return residuals.rate_of_motion(t.ephemerides, t.targets, t.nights)

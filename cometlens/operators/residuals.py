@@ -89,3 +89,64 @@ def secular_magnitude_fit(
     return fit.filter((F.col("n") >= 3) & (F.col("sxx") > 0)).select(
         "objid", "n", "m1", "k1", F.sqrt(sse / F.col("n")).alias("rms")
     )
+
+
+def night_completeness(
+    pointings: DataFrame, ephemerides: DataFrame, targets: DataFrame, detections: DataFrame, nights: DataFrame
+) -> DataFrame:
+    """Per night and magnitude bin: predicted (target, exposure) pairs, the
+    share of them that were found, by predicted V.
+
+    Predictions are the search's pairs; a pair is found when a detection of
+    that target in that exposure exists.  Predictions without a magnitude or
+    outside every bin are not counted.
+    """
+    from cometlens.operators.aggregates import MAGNITUDE_BINS
+
+    found = detections.select("objid", "pid").distinct().withColumn("_found", F.lit(1))
+    pairs = search_targets(pointings, ephemerides, targets).select("objid", "pid", "nightid", "vmag").join(
+        found, ["objid", "pid"], "left"
+    )
+    order = None
+    for o, _, lo, hi in MAGNITUDE_BINS:
+        cond = (F.col("vmag") > F.lit(lo)) & (F.col("vmag") <= F.lit(hi))
+        order = F.when(cond, F.lit(o)) if order is None else order.when(cond, F.lit(o))
+    counts = (
+        pairs.withColumn("bin_order", order)
+        .filter(F.col("bin_order").isNotNull())
+        .groupBy("nightid", "bin_order")
+        .agg(F.count("*").alias("predicted"), F.count("_found").alias("found"))
+    )
+    labels = F.array(*[F.struct(F.lit(o).alias("bin_order"), F.lit(label).alias("bin")) for o, label, _, _ in MAGNITUDE_BINS])
+    grid = nights.select("nightid", F.explode(labels).alias("b")).select("nightid", "b.bin_order", "b.bin")
+    m = grid.join(counts, ["nightid", "bin_order"], "left")
+    predicted = F.coalesce("predicted", F.lit(0)).cast("bigint")
+    found_n = F.coalesce("found", F.lit(0)).cast("bigint")
+    return m.select(
+        "nightid", F.col("bin_order").cast("int"), "bin",
+        predicted.alias("predicted"), found_n.alias("found"),
+        F.try_divide(found_n.cast("double"), predicted.cast("double")).alias("completeness"),
+    )
+
+
+def rate_of_motion(ephemerides: DataFrame, targets: DataFrame, nights: DataFrame) -> DataFrame:
+    """Per target and night: the predicted sky-plane rate (arcsec per hour) and
+    position angle of motion (degrees east of north) over the ephemeris
+    segment starting at that night's date, for flagging trailed detections."""
+    from cometlens.functions.sky import date_to_jd
+
+    seg = ephemeris_segments(current_ephemerides(ephemerides, targets)).filter(F.col("jd1").isNotNull())
+    n = nights.select("nightid", "date", date_to_jd(F.col("date")).alias("jd0"))
+    m = seg.join(n, "jd0")
+    hours = (F.col("jd1") - F.col("jd0")) * 24.0
+    rate = F.degrees(F.col("theta")) * 3600.0 / hours
+    # position angle: direction of p1 seen from p0, measured from north through east
+    east_x, east_y = -F.col("y0"), F.col("x0")
+    north_x = -F.col("z0") * F.col("x0")
+    north_y = -F.col("z0") * F.col("y0")
+    north_z = F.col("x0") * F.col("x0") + F.col("y0") * F.col("y0")
+    dx, dy, dz = F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0"), F.col("z1") - F.col("z0")
+    e = dx * east_x + dy * east_y
+    nn = dx * north_x + dy * north_y + dz * north_z
+    pa = F.pmod(F.degrees(F.atan2(e, nn)), F.lit(360.0))
+    return m.select("objid", "nightid", "date", rate.alias("rate_arcsec_per_hour"), F.when(F.col("theta") > 0, pa).alias("pa_deg"))

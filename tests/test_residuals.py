@@ -104,3 +104,43 @@ def test_secular_fit_matches_least_squares(spark, data_dir):
         assert fit.n == len(xs)
         assert fit.k1 == pytest.approx(k1, rel=1e-6, abs=1e-6) and fit.m1 == pytest.approx(m1, rel=1e-6, abs=1e-6)
         assert fit.rms == pytest.approx(rms, rel=1e-5, abs=1e-7)
+
+
+def test_night_completeness_counts(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    pairs = jobs.search_targets(spark, root).collect()
+    seen = {(r.objid, r.pid) for r in spark.read.parquet(f"{root}/detections.parquet").collect()}
+    bins = [(1, 22, 23), (2, 20, 22), (3, 18, 20), (4, -99, 18)]
+    want = {}
+    for r in pairs:
+        for o, lo, hi in bins:
+            if r.vmag is not None and lo < r.vmag <= hi:
+                p, f = want.get((r.nightid, o), (0, 0))
+                want[(r.nightid, o)] = (p + 1, f + ((r.objid, r.pid) in seen))
+    got = {(r.nightid, r.bin_order): r for r in jobs.night_completeness(spark, root).collect()}
+    assert len(got) == 4 * spark.read.parquet(f"{root}/nights.parquet").count()
+    for key, r in got.items():
+        p, f = want.get(key, (0, 0))
+        assert (r.predicted, r.found) == (p, f)
+        assert (r.completeness is None) if p == 0 else abs(r.completeness - f / p) < 1e-12
+
+
+def test_rate_of_motion_directions(spark):
+    import datetime as dt
+
+    from cometlens.operators.residuals import rate_of_motion
+    from cometlens.sources import schemas
+    from tests.frames import frame
+
+    nights = frame(spark, schemas.NIGHTS, [{"nightid": 7, "date": dt.date(2019, 11, 5), "exposures": 1}])
+    jd0 = 2458792.5
+    eph = frame(spark, schemas.EPHEMERIDES, [
+        {"objid": 1, "jd": jd0, "ra": 10.0, "dec": 0.0, "computed_at": dt.datetime(2019, 1, 1)},
+        {"objid": 1, "jd": jd0 + 1, "ra": 11.0, "dec": 0.0, "computed_at": dt.datetime(2019, 1, 1)},
+        {"objid": 2, "jd": jd0, "ra": 50.0, "dec": 20.0, "computed_at": dt.datetime(2019, 1, 1)},
+        {"objid": 2, "jd": jd0 + 1, "ra": 50.0, "dec": 20.5, "computed_at": dt.datetime(2019, 1, 1)},
+    ])
+    targets = frame(spark, schemas.TARGETS, [{"objid": 1, "desg": "1P"}, {"objid": 2, "desg": "2P"}])
+    got = {r.objid: r for r in rate_of_motion(eph, targets, nights).collect()}
+    assert abs(got[1].rate_arcsec_per_hour - 150.0) < 1e-6 and abs(got[1].pa_deg - 90.0) < 1e-6
+    assert abs(got[2].rate_arcsec_per_hour - 75.0) < 1e-6 and min(got[2].pa_deg, 360 - got[2].pa_deg) < 1e-6
