@@ -80,9 +80,15 @@ def _products(images: DataFrame, found: DataFrame, run_at) -> dict[str, DataFram
     return {"cutouts": cut, "projected": proj, "stacks": stacks, "photometry": phot}
 
 
-def _scored(store: Store, nights: DataFrame, new_phot: DataFrame, scope: DataFrame, keys: list[str]) -> DataFrame:
-    """New photometry rows with outburst scores against all stored history."""
-    stored_found = store.read("found", STORED_FOUND)
+def _scored(
+    store: Store, nights: DataFrame, new_phot: DataFrame, scope: DataFrame, keys: list[str],
+    found: DataFrame | None = None,
+) -> DataFrame:
+    """New photometry rows with outburst scores against all stored history.
+
+    ``found`` is the found-row view to score against (the stored one by default).
+    """
+    stored_found = store.read("found", STORED_FOUND) if found is None else found
     history = store.read("photometry", STORED_PHOTOMETRY).join(scope, keys, "left_anti").unionByName(new_phot)
     det = found_as_detections(stored_found, None)
     scores = outburst_score(history.drop("objid", "nightid"), det, nights).select("foundid", F.col("ostat").alias("_score"))
@@ -190,25 +196,31 @@ def target_add_run(
     """
     spark = store.spark
     one = spark.createDataFrame([(int(objid),)], "objid bigint")
+
+    # compute every new row first ...
     eph = ingest_ephemerides(tables.ephemerides, tables.targets, objids=[objid]).persist()
     stored_eph = store.read_published("ephemerides", schemas.EPHEMERIDES)
     if replace_ephemeris:
         stored_eph = stored_eph.join(one, "objid", "left_anti")
-    store.publish("ephemerides", upsert_ephemerides(stored_eph, eph))
+    merged_eph = cut_lineage(upsert_ephemerides(stored_eph, eph))
 
     current = current_pointings(tables.pointings)
     if limits is not None:
         lo, hi = limits
         window = tables.nights.filter((F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(hi))).select("nightid")
         current = current.join(window, "nightid", "left_semi")
-    found = _search(tables, current, objids=[objid], ephemerides=eph).persist()
-    store.merge_nights("found", STORED_FOUND, found, one, ["objid"])
-
+    found = cut_lineage(_search(tables, current, objids=[objid], ephemerides=eph))
     products = _products(tables.images, found, run_at)
+    stacks = cut_lineage(products["stacks"])
+    found_view = store.read("found", STORED_FOUND).join(one, "objid", "left_anti").unionByName(found)
+    scored = cut_lineage(_scored(store, tables.nights, products["photometry"], one, ["objid"], found_view))
+
+    # ... then publish: a failure above leaves the target's stored rows as they were
+    store.publish("ephemerides", merged_eph)
+    store.merge_nights("found", STORED_FOUND, found, one, ["objid"])
     store.merge_nights("cutouts", CUTOUT, products["cutouts"], one, ["objid"])
     store.merge_nights("projected", PROJECTED, products["projected"], one, ["objid"])
-    store.merge_nights("stacks", STACK, products["stacks"], one, ["objid"])
-    scored = _scored(store, tables.nights, products["photometry"], one, ["objid"])
+    store.merge_nights("stacks", STACK, stacks, one, ["objid"])
     store.merge_nights("photometry", STORED_PHOTOMETRY, scored, one, ["objid"])
 
     snapshot = browse_snapshot(
@@ -216,7 +228,7 @@ def target_add_run(
         store.read("photometry", STORED_PHOTOMETRY).drop("objid", "nightid"),
     )
     rebuild_snapshot(store, snapshot)
-    for df in (eph, found, products["cutouts"], products["projected"]):
+    for df in (eph, products["cutouts"], products["projected"]):
         df.unpersist()
     return store.read("found", STORED_FOUND).filter(F.col("objid") == F.lit(int(objid))).select(*FOUND_COLUMNS)
 
