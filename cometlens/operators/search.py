@@ -217,3 +217,55 @@ def interpolate_at(df: DataFrame, segments: DataFrame, time: str = "obsjd", colu
         ra.alias("ra_pred"), dec.alias("dec_pred"),
         *[_linear(c, f).alias(f"{c}_pred") for c in columns],
     )
+
+
+# DuckDB statement computing the same result (tables registered as views): a
+# range join of every current pointing with the segment covering its time.
+
+SEARCH_TARGETS_SQL = """
+WITH p AS (
+  SELECT * FROM pointings QUALIFY row_number() OVER (PARTITION BY pid ORDER BY ingested_at DESC) = 1),
+e AS (
+  SELECT * FROM ephemerides WHERE objid IN (SELECT objid FROM targets)
+  QUALIFY row_number() OVER (PARTITION BY objid, jd ORDER BY computed_at DESC) = 1),
+u AS (
+  SELECT objid, jd, vmag, ra3sig, dec3sig,
+         cos(radians(dec)) * cos(radians(ra)) AS x, cos(radians(dec)) * sin(radians(ra)) AS y, sin(radians(dec)) AS z
+  FROM e),
+s AS (
+  SELECT objid, jd AS jd0, lead(jd) OVER w AS jd1, x AS x0, y AS y0, z AS z0,
+         coalesce(lead(x) OVER w, x) AS x1, coalesce(lead(y) OVER w, y) AS y1, coalesce(lead(z) OVER w, z) AS z1,
+         vmag AS v0, lead(vmag) OVER w AS v1, ra3sig AS a0, lead(ra3sig) OVER w AS a1,
+         dec3sig AS d0, lead(dec3sig) OVER w AS d1
+  FROM u WINDOW w AS (PARTITION BY objid ORDER BY jd)),
+t AS (
+  SELECT s.*, atan2(sqrt(pow(y0 * z1 - z0 * y1, 2) + pow(z0 * x1 - x0 * z1, 2) + pow(x0 * y1 - y0 * x1, 2)),
+                    x0 * x1 + y0 * y1 + z0 * z1) AS theta
+  FROM s),
+m AS (
+  SELECT t.*, p.pid, p.nightid, p.obsjd, p.band, p.radius,
+         cos(radians(p.dec)) * cos(radians(p.ra)) AS px, cos(radians(p.dec)) * sin(radians(p.ra)) AS py,
+         sin(radians(p.dec)) AS pz,
+         CASE WHEN t.jd1 IS NULL THEN 0.0 ELSE (p.obsjd - t.jd0) / (t.jd1 - t.jd0) END AS f
+  FROM t JOIN p ON (t.jd1 IS NOT NULL AND p.obsjd >= t.jd0 AND p.obsjd < t.jd1)
+                OR (t.jd1 IS NULL AND p.obsjd = t.jd0)),
+w AS (
+  SELECT *,
+         CASE WHEN theta < 1e-12 THEN 1 - f ELSE sin((1 - f) * theta) / sin(theta) END AS wa,
+         CASE WHEN theta < 1e-12 THEN f ELSE sin(f * theta) / sin(theta) END AS wb
+  FROM m),
+q AS (
+  SELECT *, wa * x0 + wb * x1 AS qx0, wa * y0 + wb * y1 AS qy0, wa * z0 + wb * z1 AS qz0 FROM w),
+n AS (
+  SELECT *, qx0 / sqrt(qx0 * qx0 + qy0 * qy0 + qz0 * qz0) AS qx, qy0 / sqrt(qx0 * qx0 + qy0 * qy0 + qz0 * qz0) AS qy,
+         qz0 / sqrt(qx0 * qx0 + qy0 * qy0 + qz0 * qz0) AS qz
+  FROM q)
+SELECT objid, pid, nightid, obsjd, band,
+       (degrees(atan2(qy, qx)) + 360) % 360 AS ra, degrees(atan2(qz, sqrt(qx * qx + qy * qy))) AS dec,
+       degrees(2 * asin(least(sqrt(pow(qx - px, 2) + pow(qy - py, 2) + pow(qz - pz, 2)) / 2, 1))) AS separation,
+       CASE WHEN jd1 IS NULL THEN v0 ELSE v0 + f * (v1 - v0) END AS vmag,
+       CASE WHEN jd1 IS NULL THEN a0 ELSE a0 + f * (a1 - a0) END AS ra3sig,
+       CASE WHEN jd1 IS NULL THEN d0 ELSE d0 + f * (d1 - d0) END AS dec3sig
+FROM n
+WHERE degrees(2 * asin(least(sqrt(pow(qx - px, 2) + pow(qy - py, 2) + pow(qz - pz, 2)) / 2, 1))) <= radius
+"""

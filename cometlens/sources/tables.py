@@ -30,7 +30,7 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Keep, per key, the row with the greatest ``order`` value.
 
-    Rows tied on key and order are copies by the landing contract, so the pick
+    Rows tied on key and order are copies of one delivery, so the pick
     among them does not matter.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())

@@ -83,3 +83,12 @@ def test_smoke_single_observation(spark):
     rows = search_targets(p, e, t).collect()
     assert [(r.objid, r.pid) for r in rows] == [(1, 1)]
     assert abs(rows[0].vmag - (15.0 + 4.5)) < 1e-9
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_matches_duckdb(spark, data_dir, sample):
+    from cometlens.operators.search import SEARCH_TARGETS_SQL
+    from tests.compare import assert_same_rows, duck
+
+    root = f"{data_dir}/{sample}"
+    assert_same_rows(jobs.search_targets(spark, root), duck(root), SEARCH_TARGETS_SQL)
