@@ -293,3 +293,14 @@ def stack_previews(stacks: DataFrame, objid: int | None = None, nightids: DataFr
         lambda v: F.when(v.isNull(), F.lit(0)).otherwise(F.round((v - F.col("lo")) / span * 255).cast("int")),
     )
     return s.select("objid", "nightid", "band", "width", "height", level.alias("preview"))
+
+
+# DuckDB statement computing the same result (tables registered as views).
+
+IMAGE_QUALITY_SQL = """
+SELECT pid, len(pixels) AS n_values, len(pixels) = width * height AS shape_ok,
+       len(pixels) - len(list_filter(pixels, lambda x: x IS NOT NULL)) AS masked,
+       len(list_filter(pixels, lambda x: x >= 65535)) AS saturated,
+       list_aggregate(pixels, 'median') AS median, zp IS NULL AS zp_missing
+FROM images
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from cometlens import jobs
-from cometlens.operators import hygiene, summaries
+from cometlens.operators import hygiene, images, summaries
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -21,10 +21,12 @@ CASES = [
     (jobs.late_pointings, hygiene.LATE_POINTINGS_SQL),
     (jobs.targets_missing_ephemerides, hygiene.TARGETS_MISSING_EPHEMERIDES_SQL),
     (jobs.pending_work, hygiene.PENDING_WORK_SQL),
+    (jobs.duplicate_designations, hygiene.DUPLICATE_DESIGNATIONS_SQL),
+    (jobs.image_quality, images.IMAGE_QUALITY_SQL),
 ]
 
 
-@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb(spark, data_dir, sample, job, sql):
     root = f"{data_dir}/{sample}"
