@@ -25,6 +25,7 @@ from cometlens.operators.lightcurves import outburst_score
 from cometlens.operators.search import search_targets, with_foundid
 from cometlens.operators.selection import night_by_date
 from cometlens.operators.sky import sky_coverage_maps
+from cometlens.plans.report import nightly_summary
 from cometlens.plans.snapshot import browse_snapshot, rebuild_snapshot
 from cometlens.sources import schemas
 from cometlens.sources.ingest import (
@@ -108,11 +109,17 @@ def _search(tables: Tables, current: DataFrame, objids=None, ephemerides: DataFr
 
 
 def _nights_run(
-    tables: Tables, store: Store, touched: DataFrame, run_at: dt.datetime, landed: DataFrame | None = None
+    tables: Tables,
+    store: Store,
+    touched: DataFrame,
+    run_at: dt.datetime,
+    landed: DataFrame | None = None,
+    with_summary: bool = False,
 ) -> DataFrame:
     """The night chain shared by the daily, redo and streaming runs.
 
-    ``landed`` overrides the landed pointings (all deliveries so far).
+    ``landed`` overrides the landed pointings (all deliveries so far);
+    ``with_summary`` also refreshes the nightly summary of the touched nights.
     """
     nights = tables.nights
     current, quarantine = ingest_pointings(tables.pointings if landed is None else landed, nights, touched)
@@ -141,6 +148,13 @@ def _nights_run(
     )
     rebuild_snapshot(store, snapshot)
     store.replace_nights("sky", sky_coverage_maps(current, found_as_detections(found, run_at)), touched)
+    if with_summary:
+        summary = nightly_summary(
+            found_as_detections(store.read("found", STORED_FOUND), run_at), tables.targets,
+            store.read("photometry", STORED_PHOTOMETRY).drop("objid", "nightid"),
+            nights.join(touched, "nightid", "left_semi"), few_nights=True,
+        )
+        store.replace_nights("summary", summary, touched)
     for df in (current, found, products["cutouts"], products["projected"]):
         df.unpersist()
     return store.read("found", STORED_FOUND).join(touched, "nightid", "left_semi").select(*FOUND_COLUMNS)
