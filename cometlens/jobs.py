@@ -151,11 +151,11 @@ def daily_report(
     product: str = report.DEFAULT_PRODUCT,
     dry_run_folder: str | None = None,
 ) -> DataFrame:
-    """The chat message of one night; with ``dry_run_folder`` it is also written there."""
+    """The chat message of one night.  As a dry run it is written as text to
+    ``dry_run_folder`` (a new run folder by default) instead of being sent."""
     t = Tables(spark, root)
     payload = report.daily_report(t.detections, t.targets, t.photometry, t.nights, date, base_url, product)
-    if dry_run_folder is not None:
-        report.write_payloads(payload, dry_run_folder)
+    report.write_payloads(payload, dry_run_folder or run_folder(spark, "daily-report"))
     return payload
 
 
@@ -362,15 +362,15 @@ def light_curve_export(
     spark: SparkSession, root: str, desg: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """One target's photometry in time order; by default that of objid 1's
-    designation.  With ``folder`` the curve is also written there."""
+    designation.  The curve is also written, sorted, to ``folder`` (a new run
+    folder by default)."""
     t = Tables(spark, root)
     wanted = (
         t.targets.filter(t.targets.objid == 1).select("desg") if desg is None
         else spark.createDataFrame([(desg,)], "desg string")
     )
     curve = lightcurves.light_curve(t.targets, t.detections, t.photometry, t.nights, wanted)
-    if folder is not None:
-        lightcurves.write_light_curve(curve, folder)
+    lightcurves.write_light_curve(curve, folder or run_folder(spark, "light-curve"))
     return curve
 
 

@@ -25,3 +25,28 @@ def test_outburst_against_trailing_baseline(spark):
     assert s[1].ostat is None and s[1].n_base == 0
     # 14 days later only the outburst point itself is in the baseline window
     assert s[19].n_base == 1 and s[19].ostat is None
+
+
+def test_light_curve_written_in_time_order(spark, data_dir, scratch):
+    from cometlens import jobs
+
+    root = f"{data_dir}/sf0.01"
+    folder = f"{scratch}/curve"
+    curve = jobs.light_curve_export(spark, root, folder=folder)
+    back = spark.read.option("header", True).csv(folder).collect()
+    assert len(back) == curve.count() > 0
+    order = [(float(r.obsjd), int(r.foundid)) for r in back]
+    assert order == sorted(order)
+    assert len({r.desg for r in back}) == 1
+
+
+def test_daily_report_dry_run_writes_payload(spark, data_dir, scratch):
+    import json
+
+    from cometlens import jobs
+
+    root = f"{data_dir}/sf0.001"
+    rows = jobs.daily_report(spark, root, dry_run_folder=f"{scratch}/report").collect()
+    written = spark.read.text(f"{scratch}/report").collect()
+    assert len(rows) == len(written) == 1
+    assert json.loads(written[0].value) == json.loads(rows[0].payload)
