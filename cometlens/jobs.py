@@ -475,3 +475,9 @@ def night_completeness(spark: SparkSession, root: str) -> DataFrame:
 def rate_of_motion(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return residuals.rate_of_motion(t.ephemerides, t.targets, t.nights)
+
+
+def outburst_followup(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
+    t = Tables(spark, root)
+    found = search.search_targets(t.pointings, t.ephemerides, t.targets)
+    return lightcurves.outburst_followup(t.photometry, t.detections, t.nights, found, threshold)
