@@ -434,8 +434,10 @@ def ingest_pointings(spark: SparkSession, root: str, date: str | None = None, st
     store = Store(spark, store_folder or run_folder(spark, "ingest-pointings"))
     loaded = None if date is None else selection.night_by_date(t.nights, date).select("nightid")
     current, quarantine = ingest.ingest_pointings(t.pointings, t.nights, loaded)
-    store.replace_nights("quarantine_pointings", quarantine)
-    store.replace_nights("pointings", current)
+    # every loaded night is replaced, also one whose rows were all invalid
+    nights = loaded if loaded is not None else t.pointings.select("nightid").distinct()
+    store.replace_nights("quarantine_pointings", quarantine, nights)
+    store.replace_nights("pointings", current, nights)
     return store.read("pointings", schemas.POINTINGS).select(*ingest.POINTING_COLUMNS)
 
 
