@@ -17,7 +17,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from cometlens.operators import images as imaging
 from cometlens.operators.hygiene import night_exposure_counts
@@ -28,12 +37,7 @@ from cometlens.operators.sky import sky_coverage_maps
 from cometlens.plans.report import nightly_summary
 from cometlens.plans.snapshot import browse_snapshot, rebuild_snapshot
 from cometlens.sources import schemas
-from cometlens.sources.ingest import (
-    POINTING_COLUMNS,
-    ingest_ephemerides,
-    ingest_pointings,
-    upsert_ephemerides,
-)
+from cometlens.sources.ingest import ingest_ephemerides, ingest_pointings, upsert_ephemerides
 from cometlens.sources.store import Store, cut_lineage
 from cometlens.sources.tables import Tables, current_pointings
 
@@ -48,13 +52,13 @@ CUTOUT = StructType([
     StructField("foundid", LongType()), StructField("objid", LongType()), StructField("nightid", LongType()),
     StructField("band", StringType()), StructField("sun_angle", DoubleType()), StructField("zp", DoubleType()),
     StructField("cx", DoubleType()), StructField("cy", DoubleType()), StructField("width", IntegerType()),
-    StructField("height", IntegerType()), StructField("pixels", schemas.ArrayType(DoubleType())),
+    StructField("height", IntegerType()), StructField("pixels", ArrayType(DoubleType())),
 ])
 PROJECTED = StructType([f for f in CUTOUT.fields if f.name not in ("sun_angle", "cx", "cy")])
 STACK = StructType([
     StructField("objid", LongType()), StructField("nightid", LongType()), StructField("band", StringType()),
     StructField("n_images", LongType()), StructField("width", IntegerType()), StructField("height", IntegerType()),
-    StructField("pixels", schemas.ArrayType(DoubleType())),
+    StructField("pixels", ArrayType(DoubleType())),
 ])
 
 APERTURE_RADIUS = 5.0
@@ -266,7 +270,6 @@ def target_update_run(
 
 
 __all__ = [
-    "POINTING_COLUMNS",
     "daily_search_run",
     "date_redo_run",
     "target_add_run",

@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -91,6 +90,9 @@ IMAGES = _schema(
     ("downloaded_at", TimestampNTZType()),
 )
 
+# First alert per (nightid, objid) raised by the outburst stream.
+ALERTS = _schema(("nightid", LongType()), ("objid", LongType()), ("alert_at", TimestampNTZType()))
+
 # Found rows produced by the search, keyed by (objid, pid).
 FOUND = _schema(
     ("foundid", LongType()),
@@ -118,11 +120,6 @@ TABLES = {
 }
 
 __all__ = [
-    "ArrayType",
-    "LongType",
-    "StructField",
-    "TimestampNTZType",
-    "BooleanType",
     "TABLES",
     "TARGETS",
     "NIGHTS",
@@ -132,4 +129,5 @@ __all__ = [
     "PHOTOMETRY",
     "IMAGES",
     "FOUND",
+    "ALERTS",
 ]

@@ -1,7 +1,5 @@
 """Image operators against the NumPy statements of their rules, on a sample."""
 
-import math
-
 import duckdb
 import pytest
 
