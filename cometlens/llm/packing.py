@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cometlens.llm.tokens import END_ID, WordTokenizer
+from cometlens.llm.tokens import END_ID, word_tokenizer
 
 WINDOW = 2048
 
@@ -92,7 +92,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = WINDOW) ->
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordTokenizer(tokenizer_file)
+        encode = word_tokenizer(tokenizer_file)
         pieces = []
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from cometlens.llm.packing import WINDOW, best_fit, cut, first_window
-from cometlens.llm.tokens import END_ID, WordTokenizer
+from cometlens.llm.tokens import END_ID, word_tokenizer
 
 # Pieces are packed and written whenever this many tokens are waiting.
 WAITING_TOKENS = 4_000_000
@@ -48,7 +48,7 @@ def token_windows(docs: DataFrame, tokenizer_file: str, size: int = WINDOW, pad:
         return pd.DataFrame(rows, columns=["window_id", "doc_ids", "starts", "cu_seqlens", "input_ids", "position_ids"])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, pieces, waiting, first = WordTokenizer(tokenizer_file), [], 0, first_window()
+        encode, pieces, waiting, first = word_tokenizer(tokenizer_file), [], 0, first_window()
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.frombuffer(encode(text) + END_ID, "<u4").astype("<u2")

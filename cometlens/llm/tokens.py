@@ -2,18 +2,26 @@
 
 The vocabulary's tokenizer drops white space and never joins words across it, so
 a text's ids are those of its words one after another.  Words are looked up in a
-table that each task fills as it reads.
+table that each Python worker fills as it reads and keeps for its next task.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = np.array([1], "<u4").tobytes()
 
 # The table is emptied when it holds this many words.
-MOST_WORDS = 400_000
+MOST_WORDS = 600_000
+
+
+@cache
+def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
+    """The worker's table for one vocabulary."""
+    return WordTokenizer(tokenizer_file)
 
 
 class WordTokenizer(dict):
