@@ -29,7 +29,7 @@ MAX_BITS = 4
 
 # Shards with more fingerprints are cut into pieces of about this size.
 SHARD_ROWS = 8192
-LEAF = 256
+LEAF = 2048
 BLOCK = 1 << 16
 
 
