@@ -41,15 +41,16 @@ def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
     rows = rows.withColumn("content", content_hash(F.col("body")))
     groups = stored(_groups(rows, "content"), "exact-groups")
 
-    found = rows.join(groups.where(~F.col("differs")), "content")
+    rows = rows.withColumn("text_sha256", F.sha2("body", 256))
+    found = rows.drop("body").join(groups.where(~F.col("differs")), "content")
     mixed = groups.where("differs").select("content")
     if not mixed.isEmpty():
         clashing = rows.join(mixed, "content", "left_semi")
-        found = found.unionByName(clashing.join(_groups(clashing, "content", "body"), ["content", "body"]))
+        found = found.unionByName(clashing.join(_groups(clashing, "content", "body"), ["content", "body"]).drop("body"))
     return found.select(
         "doc_id",
         "keep_id",
         "group_size",
         (F.col("doc_id") == F.col("keep_id")).alias("kept"),
-        F.sha2("body", 256).alias("text_sha256"),
+        "text_sha256",
     )
