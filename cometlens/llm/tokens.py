@@ -2,7 +2,9 @@
 
 The vocabulary's tokenizer drops white space and never joins words across it, so
 a text's ids are those of its words one after another.  Words are looked up in a
-table that each Python worker fills as it reads and keeps for its next task.
+table that each Python worker fills as it reads and keeps for its next task.  The
+vocabulary has no capitals and never joins a letter with the full stop or comma
+after it, so those forms need no entry of their own.
 """
 
 from __future__ import annotations
@@ -29,12 +31,20 @@ class WordTokenizer(dict):
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
-        self.encode = Tokenizer.from_file(tokenizer_file).encode
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
+        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        if word.isascii() and word != word.lower() and "<|" not in word:
+            return self[word.lower()]
+        if word.isascii() and word.isalpha():  # nothing to normalise or split
+            ids = [token.id for token in self.model.tokenize(word)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self[word] = found = np.array(ids, "<u4").tobytes()
+        return found
 
     def __call__(self, text: str | None) -> bytes:
         if len(self) > MOST_WORDS:
