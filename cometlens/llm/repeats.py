@@ -162,9 +162,9 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 found += [(doc, version, start + a, start + b - 1 + LENGTH) for a, b in edges.reshape(-1, 2)]
         return pd.DataFrame(found, columns=["doc_id", "version", "start", "stop"])
 
-    for batch in batches:
-        waiting.append(batch)
-        size += int(batch["bytes"].map(len).sum())
+    for part in (batch[i : i + 1000] for batch in batches for i in range(0, len(batch), 1000)):
+        waiting.append(part)
+        size += int(part["bytes"].map(len).sum())
         if size > MERGED:
             rows = pd.concat(waiting, ignore_index=True)
             last = rows["meet"] == rows["meet"].iat[-1]
