@@ -353,9 +353,13 @@ def approx_sky_coverage(spark: SparkSession, root: str) -> DataFrame:
     return sky.approx_sky_coverage(t.pointings, t.detections)
 
 
-def outburst_score(spark: SparkSession, root: str) -> DataFrame:
+def outburst_score(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Score every measurement; the store's ``scored_photometry`` gets the new statistic."""
     t = Tables(spark, root)
-    return lightcurves.outburst_score(t.photometry, t.detections, t.nights)
+    store = Store(spark, store_folder or run_folder(spark, "outburst-score"))
+    scores = lightcurves.outburst_score(t.photometry, t.detections, t.nights)
+    store.publish("scored_photometry", lightcurves.with_scores(t.photometry, scores))
+    return scores
 
 
 def light_curve_export(
@@ -456,14 +460,22 @@ def ingest_ephemerides(
 
 
 def purge_targets(spark: SparkSession, root: str, objids: list[int] | None = None, store_folder: str | None = None) -> DataFrame:
-    """Remove targets' ephemeris and found rows (none by default); returns the
-    remaining found rows, which are also written to the store."""
+    """Remove targets' ephemeris and found rows (none by default) from the store,
+    which is filled from the landed tables first if it is new; returns the
+    remaining found rows."""
     t = Tables(spark, root)
     store = Store(spark, store_folder or run_folder(spark, "purge"))
     drop = spark.createDataFrame([(int(o),) for o in (objids or [])], "objid bigint")
-    keep_e, keep_d = hygiene.purge_targets(t.ephemerides, t.detections, drop)
-    store.publish("ephemerides", keep_e)
-    store.replace_nights("detections", keep_d)
+    stored = store.read("detections", schemas.DETECTIONS)
+    if stored.isEmpty():
+        _, keep = hygiene.purge_targets(t.ephemerides, t.detections, drop)
+        store.replace_nights("detections", keep, t.detections.select("nightid"))
+    else:
+        store.merge_nights("detections", schemas.DETECTIONS, stored.limit(0), drop, ["objid"])
+    ephemerides = store.read_published("ephemerides", schemas.EPHEMERIDES)
+    if ephemerides.isEmpty():
+        ephemerides = t.ephemerides.distinct()
+    store.publish("ephemerides", ephemerides.join(drop, "objid", "left_anti"))
     return store.read("detections", schemas.DETECTIONS).select(*selection.DETECTION_COLUMNS)
 
 

@@ -22,8 +22,7 @@ def gated_comets(
     detections: DataFrame, targets: DataFrame, nights: DataFrame | None = None, radius: float = 150.0
 ) -> DataFrame:
     """Distinct comet detections passing the uncertainty gate."""
-    d = in_nights(distinct_detections(detections), nights).filter(gate(radius))
-    return only_comets(d, targets)
+    return distinct_detections(only_comets(in_nights(detections, nights).filter(gate(radius)), targets))
 
 
 def night_target_facts(
@@ -37,7 +36,7 @@ def night_target_facts(
     depends only on objid, so it is applied to this small table, after the
     aggregation has combined rows map-side.
     """
-    d = in_nights(distinct_detections(detections), nights)
+    d = distinct_detections(in_nights(detections, nights))
     g = gate(radius)
     with_mag = g & F.col("vmag").isNotNull()
     flags = [
@@ -127,7 +126,7 @@ def outburst_candidates(
 ) -> DataFrame:
     """Per night, every target whose current outburst statistic reached the threshold."""
     phot = current_photometry(photometry).filter(F.col("ostat") >= F.lit(threshold)).select("foundid", "ostat")
-    d = in_nights(distinct_detections(detections), nights).select("foundid", "objid", "nightid")
+    d = distinct_detections(in_nights(detections, nights)).select("foundid", "objid", "nightid")
     return d.join(phot, "foundid").groupBy("nightid", "objid").agg(F.max("ostat").alias("max_ostat"))
 
 

@@ -178,8 +178,10 @@ def stack_clipper(k: float, rounds: int):
         values = np.full((len(stack), n_pixels), np.nan)
         for row, image in enumerate(stack):
             if image is not None:
-                a = np.array([np.nan if v is None else v for v in image], dtype=float)[:n_pixels]
-                values[row, : len(a)] = a
+                a = np.array([np.nan if v is None else v for v in image], dtype=float)
+                if len(a) != n_pixels:
+                    raise ValueError(f"an image of {len(a)} pixels in a stack of {n_pixels}")
+                values[row] = a
         kept = ~np.isnan(values)
         for _ in range(rounds):
             n = kept.sum(axis=0)

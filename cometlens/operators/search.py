@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cometlens.functions.sky import unit_vector, vector_to_radec
 from cometlens.operators.selection import in_nights
-from cometlens.sources.tables import current_ephemerides, current_pointings
+from cometlens.sources.tables import current_ephemerides, current_pointings, current_pointings_of
 
 SEARCH_COLUMNS = [
     "objid", "pid", "nightid", "obsjd", "band", "ra", "dec", "separation", "vmag", "ra3sig", "dec3sig",
@@ -98,6 +98,9 @@ def _position(f: Column) -> tuple[Column, Column, Column]:
 
 def _linear(c: str, f: Column) -> Column:
     lo, hi = F.col(f"{c}0"), F.col(f"{c}1")
+    if c == "sun_angle":  # the short way round the circle
+        turn = F.pmod(hi - lo + 180.0, F.lit(360.0)) - 180.0
+        return F.when(F.col("jd1").isNull(), lo).otherwise(F.pmod(lo + f * turn, F.lit(360.0)))
     return F.when(F.col("jd1").isNull(), lo).otherwise(lo + f * (hi - lo))
 
 
@@ -184,7 +187,10 @@ def search_targets(
     pointings are already one row per exposure.
     """
     landed = in_nights(pointings, nights)
-    p = in_nights(pointings if current else current_pointings(pointings), nights)
+    if current:
+        p = in_nights(pointings, nights)
+    else:
+        p = current_pointings(pointings) if nights is None else current_pointings_of(pointings, nights)
     e = ephemerides if objids is None else ephemerides.filter(F.col("objid").isin(list(objids)))
     seg = ephemeris_segments(current_ephemerides(e, targets))
     if max_radius is None:

@@ -51,7 +51,7 @@ def gate(radius: float = 150.0):
 
 def uncertainty_gate(detections: DataFrame, radius: float = 150.0) -> DataFrame:
     """Distinct detections whose combined uncertainty passes the gate."""
-    return distinct_detections(detections).filter(gate(radius)).select(*DETECTION_COLUMNS)
+    return distinct_detections(detections.filter(gate(radius))).select(*DETECTION_COLUMNS)
 
 
 def only_comets(df: DataFrame, targets: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def in_nights(df: DataFrame, nights: DataFrame | None) -> DataFrame:
 
 def comet_detections(detections: DataFrame, targets: DataFrame) -> DataFrame:
     """Distinct detections of comets, all columns."""
-    return only_comets(distinct_detections(detections), targets).select(*DETECTION_COLUMNS)
+    return distinct_detections(only_comets(detections, targets)).select(*DETECTION_COLUMNS)
 
 
 def night_detections(
@@ -77,7 +77,7 @@ def night_detections(
 ) -> DataFrame:
     """Distinct detections of one night (a date, or the latest night)."""
     night = chosen_night(nights, date)
-    return in_nights(distinct_detections(detections), night).select(
+    return distinct_detections(in_nights(detections, night)).select(
         "foundid", "objid", "nightid", "obsjd", "vmag", "ra3sig", "dec3sig"
     )
 

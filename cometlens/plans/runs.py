@@ -37,9 +37,9 @@ from cometlens.operators.sky import sky_coverage_maps
 from cometlens.plans.report import nightly_summary
 from cometlens.plans.snapshot import browse_snapshot, rebuild_snapshot
 from cometlens.sources import schemas
-from cometlens.sources.ingest import ingest_ephemerides, ingest_pointings, upsert_ephemerides
+from cometlens.sources.ingest import POINTING_COLUMNS, ingest_ephemerides, ingest_pointings, upsert_ephemerides
 from cometlens.sources.store import Store, cut_lineage
-from cometlens.sources.tables import Tables, current_pointings
+from cometlens.sources.tables import Tables, current_pointings, current_pointings_of
 
 FOUND_COLUMNS = [f.name for f in schemas.FOUND.fields]
 
@@ -86,17 +86,23 @@ def _products(images: DataFrame, found: DataFrame, run_at) -> dict[str, DataFram
 
 
 def _scored(
-    store: Store, nights: DataFrame, new_phot: DataFrame, scope: DataFrame, keys: list[str],
+    store: Store, tables: Tables, new_phot: DataFrame, scope: DataFrame, keys: list[str],
     found: DataFrame | None = None,
 ) -> DataFrame:
-    """New photometry rows with outburst scores against all stored history.
+    """New photometry rows with outburst scores against their targets' history.
 
-    ``found`` is the found-row view to score against (the stored one by default).
+    History is what the store holds and, for observations that no run has made
+    again, the survey's landed detections and photometry.  ``found`` is the
+    found-row view to score against (the stored one by default).
     """
     stored_found = store.read("found", STORED_FOUND) if found is None else found
+    targets = new_phot.select("objid").distinct()
     history = store.read("photometry", STORED_PHOTOMETRY).join(scope, keys, "left_anti").unionByName(new_phot)
-    det = found_as_detections(stored_found, None)
-    scores = outburst_score(history.drop("objid", "nightid"), det, nights).select("foundid", F.col("ostat").alias("_score"))
+    det = found_as_detections(stored_found, None).join(targets, "objid", "left_semi")
+    earlier = tables.detections.join(targets, "objid", "left_semi").join(det, ["objid", "pid"], "left_anti").select(*det.columns)
+    measured = tables.photometry.join(earlier, "foundid", "left_semi")
+    history = history.drop("objid", "nightid").unionByName(measured)
+    scores = outburst_score(history, det.unionByName(earlier), tables.nights).select("foundid", F.col("ostat").alias("_score"))
     return (
         new_phot.join(scores, "foundid", "left")
         .withColumn("ostat", F.col("_score"))
@@ -126,8 +132,9 @@ def _nights_run(
     ``with_summary`` also refreshes the nightly summary of the touched nights.
     """
     nights = tables.nights
-    current, quarantine = ingest_pointings(tables.pointings if landed is None else landed, nights, touched)
-    current = current.persist()
+    landed = tables.pointings if landed is None else landed
+    _, quarantine = ingest_pointings(landed, nights, touched)
+    current = current_pointings_of(landed, touched).select(*POINTING_COLUMNS).persist()
     store.replace_nights("pointings", current, touched)
     store.replace_nights("quarantine_pointings", quarantine, touched)
     store.replace_nights(
@@ -143,7 +150,7 @@ def _nights_run(
     for name in ("cutouts", "projected", "stacks"):
         store.replace_nights(name, products[name], touched)
     store.replace_nights(
-        "photometry", cut_lineage(_scored(store, nights, products["photometry"], touched, ["nightid"])), touched
+        "photometry", cut_lineage(_scored(store, tables, products["photometry"], touched, ["nightid"])), touched
     )
 
     snapshot = browse_snapshot(
@@ -231,7 +238,7 @@ def target_add_run(
     products = _products(tables.images, found, run_at)
     stacks = cut_lineage(products["stacks"])
     found_view = store.read("found", STORED_FOUND).join(one, "objid", "left_anti").unionByName(found)
-    scored = cut_lineage(_scored(store, tables.nights, products["photometry"], one, ["objid"], found_view))
+    scored = cut_lineage(_scored(store, tables, products["photometry"], one, ["objid"], found_view))
 
     # ... then publish: a failure above leaves the target's stored rows as they were
     store.publish("ephemerides", merged_eph)

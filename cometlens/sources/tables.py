@@ -47,6 +47,17 @@ def current_pointings(pointings: DataFrame) -> DataFrame:
     return latest_per_key(pointings, ["pid"], "ingested_at")
 
 
+def current_pointings_of(pointings: DataFrame, nights: DataFrame) -> DataFrame:
+    """The exposures whose latest delivery lies in ``nights``.
+
+    An exposure can move to another night.  So the latest delivery is chosen among
+    all rows of every exposure that was ever delivered for these nights.
+    """
+    nights = nights.select("nightid")
+    seen = pointings.join(nights, "nightid", "left_semi").select("pid").distinct()
+    return current_pointings(pointings.join(seen, "pid", "left_semi")).join(nights, "nightid", "left_semi")
+
+
 def current_ephemerides(ephemerides: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """The newest computation per (objid, jd), for catalogued targets only."""
     if targets is not None:
