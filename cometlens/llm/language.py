@@ -163,10 +163,11 @@ def identify_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataF
     return docs.select("doc_id", held_out, model.column().alias("p")).select("doc_id", "held_out", "p.*")
 
 
-def with_known_language(docs: DataFrame, min_score: float = 0.5, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def with_known_language(docs: DataFrame, min_score: float = 0.3, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The rows of ``docs`` whose language is recognised with at least ``min_score``, unchanged.
 
-    Rows without any letter go.  If no row is labelled, nothing can be judged and
+    Short texts of a known language can score as low as 0.4, so the default only
+    rejects what resembles none.  Rows without any letter go.  If no row is labelled, nothing can be judged and
     all others stay.
     """
     model = train_language_model(docs.where(~fifth(F.col("doc_id"))), sample_rows)

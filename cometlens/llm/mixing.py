@@ -67,7 +67,9 @@ def curriculum_mix(docs: DataFrame, schedule=rotating_schedule, bins: int = 4096
     gives an empty result.
 
     Returns ``doc_id, source, size, source_size, target, taken, first_position``
-    (0 to 1 along the run; null if nothing is taken), in order of position.
+    (0 to 1 along the run; null if nothing is taken), in order of position, and
+    what places later readings: ``before`` (the source's words ahead of this
+    document) and the source's weights.
     """
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     sizes = stored(sizes.withColumn("draw", F.xxhash64("doc_id")).withColumn("bin", F.pmod("draw", F.lit(bins))), "mix-sizes")

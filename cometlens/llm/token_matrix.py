@@ -26,6 +26,7 @@ def token_windows(docs: DataFrame, tokenizer_file: str, size: int = WINDOW, pad:
     Reads ``doc_id`` and ``text`` and ignores other columns.  A document's ids end
     with ``END_ID``; a null or empty text is that id alone.  Rows that repeat a
     ``doc_id`` are documents of their own.  An empty table gives an empty result.
+    The vocabulary must have fewer than 65,536 ids.
 
     Returns ``window_id``; ``doc_ids`` and ``starts``, the document of each segment
     and the segment's first token in it; ``cu_seqlens``, running totals from 0;
