@@ -137,10 +137,15 @@ def nightly_summary(spark: SparkSession, root: str, base_url: str = report.DEFAU
 
 
 def report_payloads(
-    spark: SparkSession, root: str, base_url: str = report.DEFAULT_BASE_URL, product: str = report.DEFAULT_PRODUCT
+    spark: SparkSession, root: str, base_url: str = report.DEFAULT_BASE_URL, product: str = report.DEFAULT_PRODUCT,
+    folder: str | None = None,
 ) -> DataFrame:
+    """Every night's chat message, also written as text, a line each, to ``folder``
+    (a new run folder by default)."""
     t = Tables(spark, root)
-    return report.report_payloads(t.detections, t.targets, t.photometry, t.nights, base_url, product)
+    payloads = report.report_payloads(t.detections, t.targets, t.photometry, t.nights, base_url, product)
+    payloads.select("payload").write.mode("errorifexists").text(folder or run_folder(spark, "report-payloads"))
+    return payloads
 
 
 def daily_report(
@@ -210,9 +215,13 @@ def duplicate_designations(spark: SparkSession, root: str) -> DataFrame:
     return hygiene.duplicate_designations(Tables(spark, root).targets)
 
 
-def validate_detections(spark: SparkSession, root: str) -> DataFrame:
+def validate_detections(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Found observations that break a rule; they become the store's ``quarantine_detections``."""
     t = Tables(spark, root)
-    return hygiene.validate_detections(t.detections, t.targets, t.pointings)
+    store = Store(spark, store_folder or run_folder(spark, "validate-detections"))
+    failing = hygiene.validate_detections(t.detections, t.targets, t.pointings)
+    store.publish("quarantine_detections", failing)
+    return store.read_published("quarantine_detections", failing.schema)
 
 
 def orphan_products(spark: SparkSession, root: str) -> DataFrame:

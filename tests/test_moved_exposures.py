@@ -88,3 +88,12 @@ def test_one_night_is_filtered_before_copies_are_removed(spark, data_dir):
     read = lambda name: spark.read.parquet(f"{root}/{name}.parquet")
     plan = night_detections(read("detections"), read("nights"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("Join LeftSemi")
+
+
+def test_messages_and_quarantine_are_written(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    messages = jobs.report_payloads(spark, root, folder=f"{scratch}/messages")
+    assert {r.value for r in spark.read.text(f"{scratch}/messages").collect()} == {r.payload for r in messages.collect()}
+    failing = jobs.validate_detections(spark, root, store_folder=scratch)
+    stored = Store(spark, scratch).read_published("quarantine_detections", failing.schema)
+    assert sorted(map(tuple, failing.collect())) == sorted(map(tuple, stored.collect()))
