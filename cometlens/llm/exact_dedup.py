@@ -21,7 +21,7 @@ def _groups(rows: DataFrame, *keys: str) -> DataFrame:
     """Per key: its size, the row that stays, and whether its texts differ."""
     return rows.groupBy(*keys).agg(
         F.count("*").alias("group_size"),
-        F.min(F.struct(-F.col("chars"), F.col("doc_id"))).getField("doc_id").alias("keep_id"),
+        F.min(F.struct(-F.col("chars"), F.isnull("doc_id"), F.col("doc_id"))).getField("doc_id").alias("keep_id"),
         (F.min("body") != F.max("body")).alias("differs"),
     )
 
@@ -32,7 +32,8 @@ def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
     Reads ``doc_id`` and ``text`` and ignores other columns.  A null text counts
     as empty.  Of equal texts the row with the most characters stays, then the
     smallest ``doc_id``.  Rows that repeat a ``doc_id`` with the same text share
-    one verdict.  An empty table gives an empty result.
+    one verdict; of equally long texts, a row without ``doc_id`` comes last.  An
+    empty table gives an empty result.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``, one row per row.
     """
@@ -51,6 +52,6 @@ def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
         "doc_id",
         "keep_id",
         "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256",
     )

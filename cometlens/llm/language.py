@@ -8,7 +8,6 @@ of the sample that training did not see turns scores into probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 FEATURES = 1 << 15
 SAMPLE_ROWS = 4000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 # Learning rate, its offset, and the penalties on weights' size and square.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.01
@@ -93,7 +91,7 @@ class LanguageModel:
         return predict(F.col(text))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         used, counts = ngram_counts(text)
         chances = softmax(weighted(used, counts, self.idf) @ self.weights[used] / self.temperature)
@@ -167,8 +165,8 @@ def with_known_language(docs: DataFrame, min_score: float = 0.3, sample_rows: in
     """The rows of ``docs`` whose language is recognised with at least ``min_score``, unchanged.
 
     Short texts of a known language can score as low as 0.4, so the default only
-    rejects what resembles none.  Rows without any letter go.  If no row is labelled, nothing can be judged and
-    all others stay.
+    rejects what resembles none.  Rows without any letter go.  If no row is labelled,
+    nothing can be judged and all others stay.
     """
     model = train_language_model(docs.where(~fifth(F.col("doc_id"))), sample_rows)
     if not model.languages:

@@ -106,10 +106,12 @@ def moment(spent: Column) -> Column:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix in training order, repeated ones once per reading.
 
-    A document taken in part is kept whole if at least half of it is taken.
-    Columns are those of ``docs``.
+    A document taken in part is kept whole if at least half of it is taken.  Rows
+    that share a ``doc_id``, or have none, are read equally often.  Columns are those
+    of ``docs``.
     """
-    mix = curriculum_mix(docs, **options).where("taken > 0")
+    placed = F.struct("taken", "size", "source_size", "before", "target", "start_weight", "end_weight")
+    mix = curriculum_mix(docs, **options).where("taken > 0").groupBy("doc_id").agg(F.max(placed).alias("m")).select("doc_id", "m.*")
     readings = F.round(F.col("taken") / F.col("size")).cast("int")
     spent = (F.col("reading") * F.col("source_size") + F.col("before")) / F.col("target")
     plan = (
@@ -117,5 +119,5 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         .select("*", F.explode(F.sequence(F.lit(0), readings - 1)).alias("reading"))
         .select(F.col("doc_id").alias("mixed_doc"), moment(spent).alias("mixed_at"))
     )
-    rows = docs.alias("d").join(plan.alias("p"), F.col("d.doc_id") == F.col("p.mixed_doc"))
+    rows = docs.alias("d").join(plan.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.mixed_doc")))
     return rows.orderBy("p.mixed_at", "p.mixed_doc").select("d.*")

@@ -71,7 +71,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, vecto
 
     Both have ``vec_id`` and ``embedding``; other columns are ignored.  Vectors
     that are null, empty or zero, or hold a null or non-finite component, take no
-    part, and only vectors with as many components are compared.  Equal cosines
+    part, nor do rows without ``vec_id``; only vectors with as many components are compared.  Equal cosines
     are ordered by ``vec_id``.  Repeated rows count as rows.  An empty table gives
     an empty result.
 
@@ -80,7 +80,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, vecto
     usable = F.forall("embedding", lambda x: F.coalesce((x > float("-inf")) & (x < float("inf")), F.lit(False))) & F.exists("embedding", lambda x: x != 0)
 
     def dealt(rows: DataFrame, block: int, name: str) -> tuple[DataFrame, int]:
-        rows = rows.where(usable).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("dims"))
+        rows = rows.where(usable & F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("dims"))
         blocks = -(-rows.count() // block) or 1
         return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), blocks
 

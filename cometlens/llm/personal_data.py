@@ -46,7 +46,7 @@ def luhn_valid(digits: str) -> bool:
 
 def iban_valid(text: str) -> bool:
     plain = text.replace(" ", "")
-    return len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -78,8 +78,12 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
             if 8 <= sum(c.isdigit() for c in m[0]) <= 15:
                 yield "phone", m.start(), m.end()
     for m in IBAN.finditer(text):
-        if iban_valid(m[0]):
-            yield "iban", m.start(), m.end()
+        # A capitalised word after the number may have been taken for a part of it.
+        end = m.end()
+        while end > m.start() and not iban_valid(text[m.start() : end]):
+            end = text.rfind(" ", m.start(), end)
+        if end > m.start():
+            yield "iban", m.start(), end
 
 
 def find_spans(text: str | None) -> list[dict]:

@@ -237,7 +237,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Reads ``doc_id`` and ``text`` and ignores other columns.  Texts are UTF-8
     bytes; a null text is empty.  Passages lie within one document, may repeat in
     the same one and may overlap.  Rows that repeat a ``doc_id`` are documents of
-    their own, so two equal ones remove each other.  An empty table gives an empty
+    their own, so two equal ones remove each other.  A row without ``doc_id`` counts
+    as a place where passages occur, but keeps its own text whole.  An empty table gives an empty
     result.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``, one row per row.

@@ -173,7 +173,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, bits: int = MAX_BIT
     Reads ``doc_id`` and ``text`` and ignores other columns.  ASCII letters are
     lower-cased; words are split at white space.  Null, empty and blank texts have
     fingerprint 0 and are linked like any other.  Rows that repeat a ``doc_id``
-    each get a result.  An empty table gives an empty result.
+    each get a result.  A row without ``doc_id`` links no others; its component is
+    that of an equal fingerprint, else null.  An empty table gives an empty result.
 
     Returns ``doc_id, fingerprint`` (16 hex digits) and ``component_id``, the
     smallest ``doc_id`` of the group.
@@ -182,7 +183,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, bits: int = MAX_BIT
         lambda texts: pd.Series(np.fromiter((fingerprint(t, shingle) for t in texts), np.uint64, len(texts)).view(np.int64)), "long"
     )
     prints = stored(docs.select("doc_id", fingerprints("text").alias("code")), "fingerprints")
-    codes = stored(prints.groupBy("code").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    codes = stored(prints.where("doc_id IS NOT NULL").groupBy("code").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     roots = component_roots(near_links(codes, bits, shard_rows))
     groups = codes.join(roots, "node", "left").select("code", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(groups, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(groups, "code", "left").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
