@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cometlens.config import run_folder
 
 from cometlens.operators import (
+    activity,
     aggregates,
     hygiene,
     images,
@@ -25,7 +26,7 @@ from cometlens.operators import (
     summaries,
     windows,
 )
-from cometlens.plans import report, runs, snapshot
+from cometlens.plans import report, runs, snapshot, upkeep
 from cometlens.sources import ingest, schemas
 from cometlens.sources.store import Store
 from cometlens.sources.tables import Tables
@@ -337,6 +338,12 @@ def aperture_photometry(spark: SparkSession, root: str) -> DataFrame:
     return images.aperture_photometry(t.images, t.detections)
 
 
+def stack_photometry(spark: SparkSession, root: str, size: int = 33) -> DataFrame:
+    t = Tables(spark, root)
+    cutouts = images.extract_cutouts(t.images, t.detections, size, t.night_tiles)
+    return images.stack_photometry(images.nightly_stacks(images.reproject_cutouts(cutouts), extra=("zp",)))
+
+
 def image_quality(spark: SparkSession, root: str) -> DataFrame:
     return images.image_quality(Tables(spark, root).images)
 
@@ -371,6 +378,16 @@ def outburst_score(spark: SparkSession, root: str, store_folder: str | None = No
     return scores
 
 
+def outburst_episodes(spark: SparkSession, root: str, gap: int = 14) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.outburst_episodes(t.photometry, t.detections, t.nights, t.targets, gap)
+
+
+def dust_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.dust_activity(t.photometry, t.detections, t.ephemerides, t.targets)
+
+
 def light_curve_export(
     spark: SparkSession, root: str, desg: str | None = None, folder: str | None = None
 ) -> DataFrame:
@@ -434,6 +451,26 @@ def target_update_run(
     return runs.target_update_run(t, store, objid, limits)
 
 
+def date_rescore_run(spark: SparkSession, root: str, date: str | None = None, store_folder: str | None = None) -> DataFrame:
+    """Rescore what a redone date affects; by default the latest date with a complete fortnight after it."""
+    t = Tables(spark, root)
+    store = Store(spark, store_folder or run_folder(spark, "date-rescore"))
+    return upkeep.date_rescore_run(t, store, upkeep.last_complete_date(t) if date is None else selection.as_date(date))
+
+
+def ephemeris_refresh_run(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    return upkeep.ephemeris_refresh_run(t, Store(spark, store_folder or run_folder(spark, "ephemeris-refresh")))
+
+
+def unfinished_products_run(
+    spark: SparkSession, root: str, force: bool = False, store_folder: str | None = None
+) -> DataFrame:
+    """Make missing products and photometry, or all of them when forced."""
+    store = Store(spark, store_folder or run_folder(spark, "unfinished-products"))
+    return upkeep.unfinished_products_run(Tables(spark, root), store, dt.datetime.now(), force)
+
+
 def browse_snapshot_rebuild(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
     """Rebuild and publish the browse snapshot; returns the published rows."""
     t = Tables(spark, root)

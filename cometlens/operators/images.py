@@ -37,8 +37,24 @@ def _median(sorted_values: Column) -> Column:
     ).otherwise((F.get(sorted_values, mid - 1) + F.get(sorted_values, mid)) / 2.0)
 
 
-def tile_position(detections: DataFrame, images: DataFrame) -> DataFrame:
-    """Distinct detections on their exposure's tile with pixel position (x, y).
+TILE = ["ra", "dec", "deg_per_px", "zp", "width", "height", "pixels"]
+
+
+def _with_tiles(detections: DataFrame, images: DataFrame, night_tiles: DataFrame | None) -> DataFrame:
+    """Join detections with the latest tile cut for their own body, else with their exposure's tile.
+
+    The latest tile is chosen by its id, so older ones' pixels are never moved.
+    """
+    if night_tiles is None:
+        return detections.join(images.select("pid", *TILE), "pid")
+    latest = night_tiles.groupBy("objid", "pid").agg(F.max(F.struct("downloaded_at", "tileid"))["tileid"].alias("tileid"))
+    d = detections.join(latest, ["objid", "pid"], "left")
+    own = d.join(night_tiles.select("tileid", *TILE), "tileid")
+    return own.unionByName(d.filter(F.col("tileid").isNull()).join(images.select("pid", *TILE), "pid")).drop("tileid")
+
+
+def tile_position(detections: DataFrame, images: DataFrame, night_tiles: DataFrame | None = None) -> DataFrame:
+    """Distinct detections on their tile with pixel position (x, y).
 
     Detections whose nearest pixel (px, py) falls outside the tile give no row.
     """
@@ -46,7 +62,7 @@ def tile_position(detections: DataFrame, images: DataFrame) -> DataFrame:
         "foundid", "objid", "nightid", "pid", "band", "sun_angle",
         F.col("ra").alias("t_ra"), F.col("dec").alias("t_dec"),
     )
-    m = d.join(images.select("pid", "ra", "dec", "deg_per_px", "zp", "width", "height", "pixels"), "pid")
+    m = _with_tiles(d, images, night_tiles)
     x = (F.col("width") - 1) / 2.0 + wrap180(F.col("t_ra") - F.col("ra")) * F.cos(F.radians("dec")) / F.col("deg_per_px")
     y = (F.col("height") - 1) / 2.0 + (F.col("t_dec") - F.col("dec")) / F.col("deg_per_px")
     m = m.withColumn("x", x).withColumn("y", y)
@@ -62,12 +78,12 @@ def _tile_pixel(tx: Column, ty: Column) -> Column:
     return F.when(inside, F.get(F.col("pixels"), ty * F.col("width") + tx))
 
 
-def extract_cutouts(images: DataFrame, detections: DataFrame, size: int = 21) -> DataFrame:
+def extract_cutouts(images: DataFrame, detections: DataFrame, size: int = 21, night_tiles: DataFrame | None = None) -> DataFrame:
     """A ``size`` x ``size`` cutout around each found target on its tile."""
     if size % 2 != 1:
         raise ValueError("cutout size must be odd")
     h = (size - 1) // 2
-    m = tile_position(detections, images)
+    m = tile_position(detections, images, night_tiles)
     cut = F.transform(
         F.sequence(F.lit(0), F.lit(size * size - 1)),
         lambda k: _tile_pixel(F.col("px") - h + k % size, F.col("py") - h + F.floor(k / size).cast("int")),
@@ -146,12 +162,16 @@ def _grouped(projected: DataFrame) -> DataFrame:
         F.count("*").alias("n_images"),
         F.max("width").alias("width"),
         F.max("height").alias("height"),
+        F.median("zp").alias("zp"),
         F.collect_list("pixels").alias("stack"),
     )
 
 
-def nightly_stacks(projected: DataFrame) -> DataFrame:
-    """Per target, night and filter: the per-pixel median of projected cutouts."""
+def nightly_stacks(projected: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Per target, night and filter: the per-pixel median of projected cutouts.
+
+    ``extra`` may ask for ``zp``, the median of the cutouts' zero points.
+    """
     g = _grouped(projected)
 
     def column_values(i: Column) -> Column:
@@ -159,7 +179,7 @@ def nightly_stacks(projected: DataFrame) -> DataFrame:
 
     g = g.withColumn("_sorted", F.transform(F.sequence(F.lit(0), F.col("width") * F.col("height") - 1), column_values))
     pixels = F.transform("_sorted", _median)
-    return g.select("objid", "nightid", "band", "n_images", "width", "height", pixels.alias("pixels"))
+    return g.select("objid", "nightid", "band", "n_images", *extra, "width", "height", pixels.alias("pixels"))
 
 
 _CLIPPED = StructType([
@@ -217,10 +237,29 @@ def sigma_clipped_stacks(projected: DataFrame, k: float = 3.0, rounds: int = 10)
 
 
 def aperture_photometry(
-    images: DataFrame, detections: DataFrame, r: float = 5.0, r_in: float = 10.0, r_out: float = 15.0
+    images: DataFrame, detections: DataFrame, r: float = 5.0, r_in: float = 10.0, r_out: float = 15.0,
+    night_tiles: DataFrame | None = None,
 ) -> DataFrame:
     """Background-subtracted aperture flux and magnitude at each found target."""
-    m = tile_position(detections, images)
+    return measure_apertures(tile_position(detections, images, night_tiles), ["foundid"], r, r_in, r_out)
+
+
+def stack_photometry(stacks: DataFrame, r: float = 5.0, r_in: float = 10.0, r_out: float = 15.0) -> DataFrame:
+    """Aperture photometry of the target at the centre of each stack.
+
+    ``stacks`` carry ``zp``.  The flux is NULL where the aperture or the annulus
+    has no valid pixel.
+    """
+    centre = lambda side: (F.col(side) - 1) / 2.0
+    keys = ["objid", "nightid", "band", "n_images"]
+    m = measure_apertures(stacks.withColumns({"x": centre("width"), "y": centre("height")}), keys, r, r_in, r_out, ["zp"])
+    return m.withColumn("flux", F.when(F.col("n_ap") > 0, F.col("flux"))).drop("x", "y")
+
+
+def measure_apertures(
+    m: DataFrame, keys: list[str], r: float, r_in: float, r_out: float, keep: list[str] | None = None
+) -> DataFrame:
+    """Flux and magnitude at the position (x, y) of each row's image."""
 
     def entry(i: Column) -> Column:
         ix = (i % F.col("width")).cast("double")
@@ -248,7 +287,7 @@ def aperture_photometry(
     )
     n_ap, n_ann = F.size("ap"), F.size("ann")
     m = m.select(
-        "foundid", "x", "y", "zp",
+        *keys, "x", "y", "zp",
         n_ap.cast("bigint").alias("n_ap"),
         n_ann.cast("bigint").alias("n_ann"),
         F.aggregate("ap", F.lit(0.0), lambda a, v: a + v).alias("ap_sum"),
@@ -261,7 +300,7 @@ def aperture_photometry(
     m = m.withColumn("flux", F.col("ap_sum") - F.col("n_ap") * F.col("bg"))
     positive = F.col("flux") > 0
     return m.select(
-        "foundid", "x", "y", "n_ap", "n_ann", "bg", "flux",
+        *keys, *(keep or []), "x", "y", "n_ap", "n_ann", "bg", "flux",
         F.when(positive & F.col("zp").isNotNull(), F.col("zp") - 2.5 * F.log10("flux")).alias("mag"),
         F.when(positive & (F.col("n_ann") >= 2), 1.0857 * F.sqrt(var) * F.sqrt(F.col("n_ap")) / F.col("flux")).alias("mag_err"),
     )

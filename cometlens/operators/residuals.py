@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cometlens.functions.sky import separation_deg, wrap180
-from cometlens.operators.aggregates import measured_detections
 from cometlens.operators.search import ephemeris_segments, interpolate_at, search_targets
 from cometlens.operators.selection import only_comets
-from cometlens.sources.tables import current_ephemerides, distinct_detections
+from cometlens.sources.tables import current_ephemerides, current_photometry, distinct_detections
 
 
 def undetected_predictions(
@@ -60,6 +59,14 @@ def targets_missing_ephemerides(targets: DataFrame, detections: DataFrame, ephem
     )
 
 
+def comet_points(photometry: DataFrame, detections: DataFrame, ephemerides: DataFrame, targets: DataFrame) -> DataFrame:
+    """Clean current measurements of comets with the distances predicted for their time."""
+    clean = current_photometry(photometry).filter(F.col("mag").isNotNull() & (F.col("flag") == 0)).select("foundid", "radius", "mag")
+    d = distinct_detections(only_comets(detections, targets)).select("foundid", "objid", "nightid", "band", "obsjd")
+    seg = ephemeris_segments(current_ephemerides(ephemerides, targets))
+    return interpolate_at(d.join(clean, "foundid"), seg, columns=("delta", "rh"))
+
+
 def secular_magnitude_fit(
     photometry: DataFrame, detections: DataFrame, ephemerides: DataFrame, targets: DataFrame
 ) -> DataFrame:
@@ -68,11 +75,7 @@ def secular_magnitude_fit(
     Uses Spark's ``regr_*`` aggregates, which combine partial moments, so a
     busy comet is reduced map-side before its rows meet.
     """
-    m = measured_detections(photometry, detections).filter(F.col("mag").isNotNull() & (F.col("flag") == 0))
-    m = only_comets(m, targets).select("foundid", "objid", "obsjd", "mag")
-    seg = ephemeris_segments(current_ephemerides(ephemerides, targets))
-    m = interpolate_at(m, seg, columns=("delta", "rh"))
-    m = m.select(
+    m = comet_points(photometry, detections, ephemerides, targets).select(
         "objid",
         (F.col("mag") - 5.0 * F.log10("delta_pred")).alias("y"),
         F.log10("rh_pred").alias("x"),

@@ -77,12 +77,16 @@ def _products(images: DataFrame, found: DataFrame, run_at) -> dict[str, DataFram
     cut = imaging.extract_cutouts(images, det).persist()
     proj = imaging.reproject_cutouts(cut).persist()
     stacks = imaging.nightly_stacks(proj)
-    ap = imaging.aperture_photometry(images, det).join(det.select("foundid", "objid", "nightid"), "foundid")
-    phot = ap.select(
+    return {"cutouts": cut, "projected": proj, "stacks": stacks, "photometry": measurements(images, det, run_at)}
+
+
+def measurements(images: DataFrame, det: DataFrame, run_at, night_tiles: DataFrame | None = None) -> DataFrame:
+    """New rows of the stored photometry, not scored yet."""
+    ap = imaging.aperture_photometry(images, det, APERTURE_RADIUS, night_tiles=night_tiles)
+    return ap.join(det.select("foundid", "objid", "nightid"), "foundid").select(
         "foundid", F.lit(run_at).cast(TimestampNTZType()).alias("measured_at"), F.lit(APERTURE_RADIUS).alias("radius"),
         "flux", "mag", "mag_err", F.lit(None).cast("double").alias("ostat"), F.lit(0).alias("flag"), "objid", "nightid",
     )
-    return {"cutouts": cut, "projected": proj, "stacks": stacks, "photometry": phot}
 
 
 def _scored(

@@ -90,6 +90,9 @@ IMAGES = _schema(
     ("downloaded_at", TimestampNTZType()),
 )
 
+# Tiles cut for one body; several can belong to an exposure.
+NIGHT_TILES = StructType([StructField("tileid", LongType()), StructField("objid", LongType()), *IMAGES.fields])
+
 # First alert per (nightid, objid) raised by the outburst stream.
 ALERTS = _schema(("nightid", LongType()), ("objid", LongType()), ("alert_at", TimestampNTZType()))
 
@@ -117,6 +120,7 @@ TABLES = {
     "detections": DETECTIONS,
     "photometry": PHOTOMETRY,
     "images": IMAGES,
+    "night_tiles": NIGHT_TILES,
 }
 
 __all__ = [
@@ -128,6 +132,7 @@ __all__ = [
     "DETECTIONS",
     "PHOTOMETRY",
     "IMAGES",
+    "NIGHT_TILES",
     "FOUND",
     "ALERTS",
 ]

@@ -107,3 +107,7 @@ class Tables:
     @cached_property
     def images(self) -> DataFrame:
         return self.scan("images")
+
+    @cached_property
+    def night_tiles(self) -> DataFrame:
+        return self.scan("night_tiles")
