@@ -82,7 +82,7 @@ def curriculum_mix(docs: DataFrame, schedule=rotating_schedule, bins: int = 4096
 
     same_bin = F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.bin") == F.col("p.bin"))
     rows = sizes.alias("d").join(plan.alias("p"), same_bin).select("d.*", "bin_start", "source_size", "target", "start_weight", "end_weight")
-    earlier = Window.partitionBy("source", "bin").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("source", "bin").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("before", F.col("bin_start") + F.coalesce(F.sum("size").over(earlier), F.lit(0)))
 
     budget = F.round("target").cast("long")
