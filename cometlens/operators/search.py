@@ -7,19 +7,19 @@ equal to the last row's jd takes that row).
 
 The join is an equi-join on (UT day, sky cell).  Sky cells are a 3-D grid over
 unit vectors, so RA 0/360 and the poles need no special case.  Each pointing
-gets exactly one day and one cell (those of its centre); each segment is
-expanded to every day it spans and every cell within reach of its arc, padded
-by the largest footprint radius and by the arc's bulge past its chord.  A
-(target, exposure) pair therefore meets exactly once, and the exact
-separation test runs only on candidates of the same cell.  The expanded side is
-the ephemeris, the smaller input; a hot cell (a high-cadence field) is split by
-AQE's skew-join handling.
+gets exactly one day and one cell (those of its centre).  Footprints are graded
+by radius in powers of two, and each grade has a grid of its own, so one large
+footprint does not coarsen the search of the others.  Each segment is expanded
+to every day it spans, every grade that occurs on that day, and every cell
+within reach of its arc, padded by the grade's radius and by the arc's bulge
+past its chord.  A (target, exposure) pair therefore meets exactly once, and the
+exact separation test runs only on candidates of the same cell.  The expanded
+side is the ephemeris, the smaller input; a hot cell (a high-cadence field) is
+split by AQE's skew-join handling.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,54 +105,58 @@ def _linear(c: str, f: Column) -> Column:
 
 
 def _segment_days(seg: DataFrame) -> DataFrame:
-    last = F.coalesce(day_of(F.col("jd1")), day_of(F.col("jd0")))
-    return seg.withColumn("day", F.explode(F.sequence(day_of(F.col("jd0")), last)))
+    first = day_of(F.col("jd0"))
+    last = F.ceil(F.col("jd1") - 0.5) - 1  # the end itself is not covered
+    return seg.withColumn("day", F.explode(F.sequence(first, F.greatest(first, last))))
+
+
+def radius_grade(radius: Column) -> Column:
+    """The power of two, in degrees, that a footprint radius does not exceed; tiny and null radii share the lowest."""
+    return F.ceil(F.log2(F.greatest(radius, F.lit(2.0**-5)))).cast("int")
 
 
-def grid_size(max_radius_deg: float) -> tuple[float, float]:
-    """Cell size and padding, in unit-vector length, for a footprint radius."""
-    pad = 2.0 * math.sin(math.radians(max_radius_deg) / 2.0) + 1e-9
-    return max(2.0 * pad, 1e-3), pad
+def _padding(grade: Column) -> Column:
+    """Chord, in unit-vector length, of the largest radius of a grade; 180 degrees reach the whole sky."""
+    return 2.0 * F.sin(F.radians(F.least(F.pow(F.lit(2.0), grade), F.lit(180.0))) / 2.0) + 1e-9
 
 
-def _cell(v: Column, g: float) -> Column:
-    return F.floor(v / F.lit(g))
+def _cell(v: Column, grade: Column) -> Column:
+    return F.floor(v / (2.0 * _padding(grade)))
 
 
 def find_in_pointings(
     pointings: DataFrame,
     segments: DataFrame,
-    max_radius: float,
     carry: tuple[str, ...] = (),
     extra: tuple[str, ...] = (),
     landed: DataFrame | None = None,
 ) -> DataFrame:
     """Search (current) pointings for the positions along ``segments``.
 
-    ``max_radius`` must be at least every pointing's radius; it sets the cell
-    padding, so a larger value is always correct, only slower.  ``carry`` names
-    further pointing columns to keep and ``extra`` further interpolated values
-    (from ``LINEAR``).
+    ``carry`` names further pointing columns to keep and ``extra`` further
+    interpolated values (from ``LINEAR``).  ``landed`` may give the rows that the
+    current pointings were chosen from, which are cheaper to list days from.
     """
-    g, pad = grid_size(max_radius)
+    grade = F.col("grade")
     px, py, pz = unit_vector(F.col("ra"), F.col("dec"))
     p = pointings.select(
         "pid", "nightid", "obsjd", "band", "radius", *carry,
         px.alias("px"), py.alias("py"), pz.alias("pz"),
-        day_of(F.col("obsjd")).alias("day"),
-    ).select("*", _cell(F.col("px"), g).alias("ix"), _cell(F.col("py"), g).alias("iy"), _cell(F.col("pz"), g).alias("iz"))
-
-    # only the days that have pointings need their cells expanded; the day list
-    # comes from the landed rows (a superset), aggregated map-side
-    days = (landed if landed is not None else pointings).select(day_of(F.col("obsjd")).alias("day")).distinct()
-    s = _segment_days(segments).join(days, "day", "left_semi")
-    reach = F.lit(pad) + (F.lit(1.0) - F.cos(F.col("theta") / 2.0))
+        day_of(F.col("obsjd")).alias("day"), radius_grade(F.col("radius")).alias("grade"),
+    ).select("*", *(_cell(F.col(f"p{axis}"), grade).alias(f"i{axis}") for axis in "xyz"))
+
+    # only the days and grades that have pointings need their cells expanded; their
+    # list comes from the landed rows (a superset), aggregated map-side
+    listed = landed if landed is not None else pointings
+    days = listed.select(day_of(F.col("obsjd")).alias("day"), radius_grade(F.col("radius")).alias("grade")).distinct()
+    s = _segment_days(segments).join(days, "day")
+    reach = _padding(grade) + (F.lit(1.0) - F.cos(F.col("theta") / 2.0))
     for axis in ("x", "y", "z"):
         lo = F.least(F.col(f"{axis}0"), F.col(f"{axis}1")) - reach
         hi = F.greatest(F.col(f"{axis}0"), F.col(f"{axis}1")) + reach
-        s = s.withColumn(f"i{axis}", F.explode(F.sequence(_cell(lo, g), _cell(hi, g))))
+        s = s.withColumn(f"i{axis}", F.explode(F.sequence(_cell(lo, grade), _cell(hi, grade))))
 
-    m = s.join(p, ["day", "ix", "iy", "iz"]).filter(_covers(F.col("obsjd")))
+    m = s.join(p, ["day", "grade", "ix", "iy", "iz"]).filter(_covers(F.col("obsjd")))
     f = _fraction(F.col("obsjd"))
     qx, qy, qz = _position(f)
     m = m.select("*", qx.alias("qx"), qy.alias("qy"), qz.alias("qz"), f.alias("f"))
@@ -174,7 +178,6 @@ def search_targets(
     targets: DataFrame,
     nights: DataFrame | None = None,
     objids: list[int] | None = None,
-    max_radius: float | None = None,
     carry: tuple[str, ...] = (),
     extra: tuple[str, ...] = (),
     current: bool = False,
@@ -182,9 +185,7 @@ def search_targets(
     """Every (target, exposure) pair whose predicted position lies in the footprint.
 
     ``nights`` restricts the exposures searched and ``objids`` the targets.
-    ``max_radius`` defaults to the largest footprint radius of the landed
-    pointings, read with one aggregate over that column.  ``current`` says the
-    pointings are already one row per exposure.
+    ``current`` says the pointings are already one row per exposure.
     """
     landed = in_nights(pointings, nights)
     if current:
@@ -193,11 +194,7 @@ def search_targets(
         p = current_pointings(pointings) if nights is None else current_pointings_of(pointings, nights)
     e = ephemerides if objids is None else ephemerides.filter(F.col("objid").isin(list(objids)))
     seg = ephemeris_segments(current_ephemerides(e, targets))
-    if max_radius is None:
-        max_radius = pointings.agg(F.max("radius")).first()[0]
-    if max_radius is None:
-        return find_in_pointings(p.limit(0), seg, 1.0, carry, extra)
-    return find_in_pointings(p, seg, float(max_radius), carry, extra, landed)
+    return find_in_pointings(p, seg, carry, extra, landed)
 
 
 def with_foundid(found: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def test_secular_fit_matches_least_squares(spark, data_dir):
                    qualify row_number() over (partition by foundid order by measured_at desc) = 1)
         select distinct d.foundid, d.objid, d.obsjd, p.mag from read_parquet('{root}/detections.parquet') d
         join p using (foundid) where p.mag is not null and p.flag = 0""").df()
-    for objid, fit in list(fits.items())[:5]:
+    for objid, fit in fits.items():
         xs, ys = [], []
         for r in pts[pts.objid == objid].itertuples():
             p = _interp(e, objid, r.obsjd)

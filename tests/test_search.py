@@ -75,6 +75,16 @@ def test_no_extrapolation_but_last_row_matches_its_own_time(spark):
     assert found(spark, ephem, points) == [(1, 2)]
 
 
+def test_footprints_of_very_different_sizes(spark):
+    ephem = [(1, 2458800.5, 10.0, 0.0), (1, 2458801.5, 11.0, 0.0)]
+    t = 2458801.0  # the target is at RA 10.5
+    points = [
+        (1, t, 10.5, 0.0, 1e-9), (2, t, 10.5, 0.001, 0.002), (3, t, 10.5, 0.003, 0.002), (4, t, 14.4, 0.0, 4.0),
+        (5, t, 14.6, 0.0, 4.0), (6, t, 190.0, 0.0, 180.0), (7, t, 190.0, 0.0, 300.0), (8, t, 190.0, 0.0, 170.0), (9, t, 10.5, 0.0, None),
+    ]
+    assert found(spark, ephem, points) == [(1, 1), (1, 2), (1, 4), (1, 6), (1, 7)]
+
+
 def test_smoke_single_observation(spark):
     # one target's daily track in a month; three exposures on one night, one on the track
     ephem = [(1, 2458788.5 + i, 40.0 + 0.2 * i, 10.0) for i in range(30)]
