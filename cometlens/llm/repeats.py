@@ -10,13 +10,17 @@
    compared exactly: their bytes go to the task of their anchor, where shards of
    them are turned into Burrows-Wheeler transforms and merged.  Places in one
    group of ``LENGTH / STEP`` equal symbols start equal passages.
-4. Each document drops the bytes that its repeated places cover.
+4. The runs around a very common passage are too many for one task.  They are cut
+   into ever shorter pieces by distance to the anchor, and equal pieces are counted
+   like whole runs, down to single places; nothing is gathered.
+5. Each document drops the bytes that its repeated places cover.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -37,9 +41,9 @@ CHUNK = 1 << 18
 MERGED = 1 << 20
 SHARD = 1 << 18
 
-# An anchor with more different runs is spread over several tasks.
+# The runs of an anchor with more different ones are counted in pieces of so many places.
 CROWDED = 2000
-SLICE = 32
+WIDTHS = (64, 8, 1)
 
 BASE = 0x9E3779B97F4A7C15
 VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
@@ -175,6 +179,42 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield stretches(rows)
 
 
+def cut_pieces(data: np.ndarray, begin: np.ndarray, lead: np.ndarray, offset: np.ndarray, places: np.ndarray, width: int, hasher: Hasher) -> dict[str, np.ndarray]:
+    """Cut stretches of places at every ``width`` places before their anchor.
+
+    A stretch lies ``offset`` places into a run whose bytes start at ``begin`` and
+    whose anchor is ``lead`` bytes further.  ``core`` hashes the bytes that all
+    passages of a full piece share, so pieces with different cores have no passage
+    in common; pieces with equal ``body`` are equal.
+    """
+    far = lead - offset
+    near = far - places + 1
+    counts = far // width - near // width + 1
+    row = np.repeat(np.arange(len(far)), counts)
+    block = far[row] // width - (np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts))
+    top, bottom = np.minimum(far[row], block * width + width - 1), np.maximum(near[row], block * width)
+    anchor = (begin + lead)[row]
+    sums = hasher.sums(data)
+    core = hasher.of(sums, anchor - block * width, anchor - block * width - width + 1 + LENGTH) + block.astype(np.uint64)
+    body = hasher.of(sums, anchor - top, anchor - bottom + LENGTH) + top.astype(np.uint64)
+    return {"row": row, "offset": lead[row] - top, "places": top - bottom + 1, "core": core.view(np.int64), "body": body.view(np.int64)}
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    rows = 1000
+    hasher = Hasher(2 * LENGTH * rows)
+    for batch in (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows)):
+        texts = batch["bytes"].to_pylist()
+        sizes = np.array([len(t) for t in texts])
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        lead, offset, places = (batch[c].to_numpy().astype(np.int64) for c in ("lead", "offset", "places"))
+        pieces = cut_pieces(data, np.cumsum(sizes) - sizes, lead, offset, places, width, hasher)
+        row = pa.array(pieces.pop("row"))
+        out = {c: batch[c].take(row) for c in ("doc_id", "version", "start", "anchor", "alone")}
+        out |= {k: pa.array(v, pa.int64() if k in ("core", "body") else pa.int32()) for k, v in pieces.items()}
+        yield pa.RecordBatch.from_pydict(out)
+
+
 def remaining(text: bytes, starts: np.ndarray | None, stops: np.ndarray | None) -> tuple[int, int, int, str]:
     """Size of a text, bytes removed, number of gaps, and the SHA-256 of what is left."""
     digest, removed, gaps, at = hashlib.sha256(), 0, 0, 0
@@ -189,6 +229,36 @@ def remaining(text: bytes, starts: np.ndarray | None, stops: np.ndarray | None)
     return len(text), removed, gaps, digest.hexdigest()
 
 
+def _with_bytes(docs: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
+    """Add the bytes of each run, cut from its text.
+
+    Runs of rows given twice come twice; these are never ``alone``, so no result changes.
+    """
+    by_text = runs.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "places", *columns)).alias("runs"))
+    cut = F.transform("runs", lambda r: F.struct(*(r[c].alias(c) for c in ("start", "places", *columns)), F.substring("bytes", r["start"] + 1, r["places"] + LENGTH - 1).alias("bytes")))
+    # Outer, so that the texts are shuffled as for the removal and Spark does it once for both.
+    found = docs.join(by_text, ["doc_id", "version"], "left").select("doc_id", "version", F.explode_outer(cut).alias("c"))
+    return found.where("c IS NOT NULL").select("doc_id", "version", "c.*")
+
+
+def _counted(runs: DataFrame) -> DataFrame:
+    """Repeated stretches among the different runs of crowded anchors, by counting equal pieces."""
+    schema = "doc_id long, version long, start int, anchor long, alone boolean, offset int, places int, core long, body long"
+    stretches, found = runs.withColumn("offset", F.lit(0)), []
+    for width in WIDTHS:
+        pieces = stored(stretches.mapInArrow(lambda batches, width=width: _pieces(batches, width), schema), f"pieces-of-{width}")
+        kinds = pieces.groupBy("anchor", "core", "body").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "version", "start", "offset", "places", "alone")).alias("piece"))
+        kinds = stored(kinds, f"kinds-of-{width}")
+        found.append(pieces.where("alone").join(kinds.where("copies > 1"), ["anchor", "core", "body"], "left_semi"))
+        # Pieces that differ but share a core may still have places in common.
+        shared = kinds.groupBy("anchor", "core").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 AND fewest = 1")
+        rest = kinds.join(shared, ["anchor", "core"], "left_semi").select("piece.*", "copies")
+        rest = rest.withColumn("alone", F.col("alone") & (F.col("copies") == 1)).drop("copies")
+        stretches = runs.drop("places", "alone").join(rest, ["doc_id", "version", "start"])
+    begin = F.col("start") + F.col("offset")
+    return reduce(DataFrame.unionByName, found).select("doc_id", "version", begin.alias("start"), (begin + F.col("places") - 1 + LENGTH).alias("stop"))
+
+
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """Stretches of bytes covered by repeated passages; they may overlap.
 
@@ -203,32 +273,20 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     whole = whole.select("doc_id", "version", "start", (F.col("start") + F.col("places") - 1 + LENGTH).alias("stop"))
 
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 AND fewest = 1")
+    shared = stored(shared, "shared-anchors")
     open_runs = kinds.join(shared, "anchor").select("anchor", "run.*", (F.col("copies") == 1).alias("alone"), "kinds")
-    # Equal passages lie equally far before their anchor, so a crowded anchor's runs can be cut by that distance.
-    first, last = F.floor((F.col("lead") - F.col("places") + 1) / SLICE), F.floor(F.col("lead") / SLICE)
     crowded = F.col("kinds") > CROWDED
-    open_runs = open_runs.withColumn("slice", F.explode(F.when(crowded, F.sequence(first, last)).otherwise(F.array(F.lit(-1).cast("long")))))
-    sliced = F.col("slice") >= 0
-    begin = F.when(sliced, F.greatest(F.lit(0), F.col("lead") - SLICE * F.col("slice") - SLICE + 1)).otherwise(0)
-    end = F.when(sliced, F.least(F.col("places"), F.col("lead") - SLICE * F.col("slice") + 1)).otherwise(F.col("places"))
-    pieces = open_runs.select(
-        "doc_id",
-        "version",
-        F.struct(
-            F.xxhash64("anchor", "slice").alias("meet"), (F.col("start") + begin).cast("int").alias("start"), (end - begin).cast("int").alias("places"), "alone"
-        ).alias("piece"),
-    )
-    by_text = pieces.groupBy("doc_id", "version").agg(F.collect_list("piece").alias("pieces"))
-    cut = F.transform("pieces", lambda p: F.struct(p["meet"].alias("meet"), p["start"].alias("start"), p["alone"].alias("alone"), F.substring("bytes", p["start"] + 1, p["places"] + LENGTH - 1).alias("bytes")))
     compared = (
-        docs.dropDuplicates(["doc_id", "version"]).join(by_text, ["doc_id", "version"])
-        .select("doc_id", "version", F.explode(cut).alias("c"))
-        .select("doc_id", "version", "c.*")
+        _with_bytes(docs, open_runs.where(~crowded).withColumnRenamed("anchor", "meet"), "meet", "alone")
+        .drop("places")
         .repartition("meet")
         .sortWithinPartitions("meet")
         .mapInPandas(_compared, "doc_id long, version long, start int, stop int")
     )
-    return whole.unionByName(compared)
+    found = whole.unionByName(compared)
+    if shared.where(crowded).isEmpty():
+        return found
+    return found.unionByName(_counted(stored(_with_bytes(docs, open_runs.where(crowded), "anchor", "lead", "alone"), "crowded-runs")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

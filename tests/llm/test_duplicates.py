@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from cometlens.llm import repeats
 from cometlens.llm.exact_dedup import exact_duplicates
 from cometlens.llm.repeats import LENGTH, remove_repeats
 from cometlens.llm.simhash import fingerprint, near_duplicates
@@ -57,13 +58,16 @@ def test_near_groups_equal_brute_force(documents):
     assert len(set(want.values())) < len(texts)
 
 
-def test_repeats_equal_brute_force(documents):
+def passages():
     shared, long = prose(1, 250), prose(2, 900)
-    texts = [
+    return [
         None, "", "short", long, prose(3, 50) + shared + prose(4, 60), shared + prose(5, 40) + "é", "x" * 900,
         prose(6, 30) + long[500:1500] + prose(7, 30) + long[1400:2600], "ü" + shared[:LENGTH], "same " * 300, "same " * 100,
         prose(8, 400), prose(8, 400),
     ]
+
+
+def assert_repeats_equal_brute_force(documents, texts):
     data = {i: (t or "").encode() for i, t in enumerate(texts)}
     seen = {}
     for b in data.values():
@@ -79,3 +83,20 @@ def test_repeats_equal_brute_force(documents):
         spans = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
         assert (rows[i].n_bytes, rows[i].n_removed, rows[i].n_spans) == (len(b), int(gone.sum()), spans), i
         assert rows[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
+
+
+def test_repeats_equal_brute_force(documents):
+    assert_repeats_equal_brute_force(documents, passages())
+
+
+def test_runs_around_a_common_passage_are_not_gathered(documents, monkeypatch):
+    def nothing_to_compare(batches):
+        for batch in batches:
+            assert not len(batch)
+        yield from ()
+
+    monkeypatch.setattr(repeats, "CROWDED", 1)
+    monkeypatch.setattr(repeats, "_compared", nothing_to_compare)
+    common = prose(1, 130)
+    copies = [prose(20 + i, 40 + i) + common[i % 7 * 9 : len(common) - i % 5 * 11] + prose(60 + i, 50) for i in range(30)]
+    assert_repeats_equal_brute_force(documents, passages() + copies)
