@@ -1,7 +1,7 @@
 """Language identification: sparse multinomial logistic regression on TF-IDF character n-grams.
 
 Document frequencies come from every labelled document.  The weights are fitted
-on a bounded sample of them with follow-the-regularised-leader updates, whose
+on a bounded sample of them, in which every language has a share, with follow-the-regularised-leader updates, whose
 elastic-net penalties keep most weights at zero.  A temperature fitted on a part
 of the sample that training did not see turns scores into probabilities.
 """
@@ -13,11 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURES = 1 << 15
 SAMPLE_ROWS = 4000
+# Documents that a rare language has in the sample, if it has as many and there are few languages.
+LEAST_ROWS = 100
 UNKNOWN = "und"
 
 # Learning rate, its offset, and the penalties on weights' size and square.
@@ -114,27 +116,44 @@ def _sample_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": batch["lang"], "draw": batch["draw"], "used": [f[0] for f in found], "counts": [f[1] for f in found]})
 
 
+def sample_quotas(counts: dict[str, int], sample_rows: int) -> dict[str, int]:
+    """How many documents of each language to learn from: its share of ``sample_rows``, but a few of every language."""
+    least = max(1, min(LEAST_ROWS, sample_rows // len(counts)))
+    total = sum(counts.values())
+    return {lang: min(n, max(least, -(-sample_rows * n // total))) for lang, n in counts.items()}
+
+
 def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from rows with ``doc_id``, ``text`` and ``lang``; rows without text or language are left out.
 
-    ``sample_rows`` bounds how many documents the weights are fitted on.
+    The weights are fitted on about ``sample_rows`` documents, and on some more if
+    there are rare languages; every labelled language is learned.
     Without any usable row the model knows no language.
     """
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    total = labelled.count()
-    if not total:
+    draws = 1 << 30
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.pmod(F.xxhash64("doc_id", "text"), F.lit(draws)).alias("draw"))
+    found = labelled.groupBy("lang").agg(F.count("*").alias("docs"), F.min("draw").alias("lowest")).collect()
+    if not found:
         return LanguageModel([], np.zeros(FEATURES), np.zeros((FEATURES, 0)), 1.0)
+    total = sum(r.docs for r in found)
     idf = np.full(FEATURES, np.log(1 + total))
     for row in labelled.select("text").mapInPandas(_document_frequencies, "feature int, docs long").groupBy("feature").agg(F.sum("docs")).collect():
         idf[row[0]] = np.log((1 + total) / (1 + row[1]))
 
-    draws = 1 << 30
-    sample = labelled.select("text", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(draws)).alias("draw")).where(F.col("draw") < int(min(1, 1.2 * sample_rows / total) * draws))
+    quotas = sample_quotas({r.lang: r.docs for r in found}, sample_rows)
+    limits = [(r.lang, quotas[r.lang], max(r.lowest, int(min(1, 1.2 * quotas[r.lang] / r.docs) * draws))) for r in found]
+    limits = F.broadcast(labelled.sparkSession.createDataFrame(limits, "lang string, quota int, highest long"))
+    sample = labelled.join(limits, "lang").where("draw <= highest").select("text", "lang", "draw")
     features = sample.mapInPandas(_sample_features, "lang string, draw long, used array<int>, counts array<int>")
-    found = features.orderBy("draw").limit(sample_rows).collect()
-    languages = sorted({r.lang for r in found})
-    rows = [(np.array(r.used), weighted(np.array(r.used), np.array(r.counts), idf), languages.index(r.lang)) for r in found]
-    kept_back, learned = rows[::5] if len(rows) >= 50 else [], rows if len(rows) < 50 else [r for i, r in enumerate(rows) if i % 5]
+    # The limit for all languages lets Spark drop rows before they are shuffled.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    chosen = features.withColumn("place", place).where(F.col("place") <= max(quotas.values())).join(limits, "lang").where("place <= quota").collect()
+    languages = sorted(quotas)
+    chosen.sort(key=lambda r: (r.draw, r.lang, r.place))
+    rows = [(np.array(r.used), weighted(np.array(r.used), np.array(r.counts), idf), languages.index(r.lang)) for r in chosen]
+    # Every fifth document of a language is kept back, so the first ones of each are always learned.
+    apart = [len(rows) >= 50 and r.place % 5 == 0 for r in chosen]
+    kept_back, learned = [r for r, a in zip(rows, apart) if a], [r for r, a in zip(rows, apart) if not a]
     weights = fit_ftrl(learned, len(languages))
     scores = np.array([values @ weights[used] for used, values, _ in kept_back])
     return LanguageModel(languages, idf, weights, fit_temperature(scores, np.array([label for _, _, label in kept_back], int)))
