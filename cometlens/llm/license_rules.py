@@ -28,6 +28,27 @@ FIXED = [
     ("this source code form is subject to the terms of the mozilla public license", "mpl-2.0", FULL_TEXT, 0.95),
     ("this software is provided as is without any express or implied warranty", "zlib", FULL_TEXT, 0.7),
     ("do what the fuck you want to public license", "wtfpl", FULL_TEXT, 0.98),
+    ("above copyright notice and this permission notice shall be included in all copies", "mit", FULL_TEXT, 0.9),
+    ("redistributions of source code must retain the above copyright notice", "bsd", FULL_TEXT, 0.9),
+    ("redistributions in binary form must reproduce the above copyright notice", "bsd", FULL_TEXT, 0.9),
+    ("advertising materials mentioning features or use of this software must display the following acknowledgement", "bsd-4-clause", FULL_TEXT, 0.95),
+    ("licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "apache-2.0", FULL_TEXT, 0.98),
+    ("licensed to the apache software foundation asf under one or more contributor license agreements", "apache-2.0", FULL_TEXT, 0.95),
+    ("gnu general public license as published by the free software foundation", "gpl", FULL_TEXT, 0.95),
+    ("gnu lesser general public license as published by the free software foundation", "lgpl", FULL_TEXT, 0.95),
+    ("gnu affero general public license as published by the free software foundation", "agpl", FULL_TEXT, 0.95),
+    ("remote network interaction use with the gnu general public license", "agpl-3", FULL_TEXT, 0.95),
+    ("permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license", "gfdl", FULL_TEXT, 0.98),
+    ("copy of the mpl was not distributed with this file", "mpl-2.0", FULL_TEXT, 0.95),
+    ("contents of this file are subject to the mozilla public license version 1 1", "mpl-1.1", FULL_TEXT, 0.98),
+    ("contents of this file are subject to the terms of the common development and distribution license", "cddl", FULL_TEXT, 0.95),
+    ("accompanying materials are made available under the terms of the eclipse public license", "epl", FULL_TEXT, 0.95),
+    ("anyone is free to copy modify publish use compile sell or distribute this software", "unlicense", FULL_TEXT, 0.98),
+    ("origin of this software must not be misrepresented", "zlib", FULL_TEXT, 0.95),
+    ("altered source versions must be plainly marked as such and must not be misrepresented as being the original software", "zlib", FULL_TEXT, 0.95),
+    ("permission is hereby granted free of charge to any person or organization obtaining a copy", "bsl-1.0", FULL_TEXT, 0.95),
+    ("waived all copyright and related or neighboring rights", "cc0", FULL_TEXT, 0.95),
+    ("everyone is permitted to copy and distribute verbatim or modified copies of this license document", "wtfpl", FULL_TEXT, 0.95),
     ("boost software license", "bsl-1.0", NAMED, 0.9),
     ("python software foundation license", "psf", NAMED, 0.9),
     ("academic free license", "afl", NAMED, 0.9),
@@ -75,6 +96,14 @@ VERSIONED = [
     ("llama community license", "llama", ("2", "3")),
 ]
 
+# Identifiers as they follow "SPDX-License-Identifier:".
+IDENTIFIERS = (
+    "0BSD AFL-3.0 AGPL-3.0 Apache-1.1 Apache-2.0 Artistic-1.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause BSL-1.0 "
+    "CC-BY-3.0 CC-BY-4.0 CC-BY-SA-3.0 CC-BY-SA-4.0 CC-BY-NC-4.0 CC0-1.0 CDDL-1.0 CDDL-1.1 EPL-1.0 EPL-2.0 EUPL-1.1 EUPL-1.2 "
+    "GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MIT-0 MPL-1.1 MPL-2.0 MS-PL NCSA ODbL-1.0 "
+    "OFL-1.1 OSL-3.0 PostgreSQL PSF-2.0 SSPL-1.0 Unlicense UPL-1.0 WTFPL X11 Zlib"
+).lower().split()
+
 CREATIVE_COMMONS = {
     "by": "attribution",
     "by sa": "attribution share ?alike",
@@ -95,6 +124,13 @@ def license_rules() -> list[tuple[str, str, int, float]]:
             words = version.replace(".", " ")
             rules.append((f"{name} (?:version |v ?)?{words}", f"{short}-{version}", NAMED_VERSION, 0.95))
             rules.append((f"{name} (?:version |v ?)?{words} (?:only|or (?:any )?later(?: version)?)", f"{short}-{version}", FULL_TEXT, 0.97))
+            if " " not in name:  # written as one word, like GPLv3 or GPL3
+                for joined in (f"{name}v{words}", f"{name}{words}"):
+                    rules.append((joined, f"{short}-{version}", NAMED_VERSION, 0.95))
+                    rules.append((f"{joined} (?:only|or (?:any )?later(?: version)?)", f"{short}-{version}", FULL_TEXT, 0.97))
+    for identifier in IDENTIFIERS:
+        words = identifier.replace("-", " ").replace(".", " ")
+        rules.append((f"spdx license identifier {words}(?: only| or later)?", identifier, FULL_TEXT, 0.99))
     for clauses in ("2", "3", "4"):
         rules.append((f"bsd {clauses} clause", f"bsd-{clauses}-clause", NAMED_VERSION, 0.95))
     rules.append(("bsd license", "bsd", NAMED, 0.85))
@@ -111,6 +147,6 @@ def license_rules() -> list[tuple[str, str, int, float]]:
 
 # A document without any of these words has no detection and is not looked at further.
 KEYWORDS = (
-    "licen[cs]ed?|copyright|reserved|cc|commons|gpl|lgpl|agpl|gfdl|mpl|epl|cddl|eupl|apache|mozilla|bsd|"
-    "domain|proprietary|permission|redistribut(?:e|ion)|software"
+    "licen[cs]ed?|copyright|reserved|cc|commons|(?:gpl|lgpl|agpl|mpl|epl|cddl|eupl|apache)(?:v?[0-9])?|gfdl|mozilla|bsd|"
+    "domain|proprietary|permission|redistribut(?:e|ion)|software|contributors"
 )
