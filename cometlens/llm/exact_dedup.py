@@ -17,11 +17,16 @@ from cometlens.llm.tables import stored
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
+def _order() -> Column:
+    """The row that stays is the first of its group in this order."""
+    return F.struct((-F.col("chars")).alias("shorter"), F.isnull("doc_id").alias("nameless"), F.col("doc_id"), F.col("text_hash"))
+
+
 def _groups(rows: DataFrame, *keys: str) -> DataFrame:
     """Per key: its size, the row that stays, and whether its texts differ."""
     return rows.groupBy(*keys).agg(
         F.count("*").alias("group_size"),
-        F.min(F.struct(-F.col("chars"), F.isnull("doc_id"), F.col("doc_id"))).getField("doc_id").alias("keep_id"),
+        F.min(_order()).alias("keep"),
         (F.min("body") != F.max("body")).alias("differs"),
     )
 
@@ -30,15 +35,16 @@ def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
     """Group documents with equal normalised text and choose the one that stays.
 
     Reads ``doc_id`` and ``text`` and ignores other columns.  A null text counts
-    as empty.  Of equal texts the row with the most characters stays, then the
-    smallest ``doc_id``.  Rows that repeat a ``doc_id`` with the same text share
-    one verdict; of equally long texts, a row without ``doc_id`` comes last.  An
-    empty table gives an empty result.
+    as empty; texts may be of any length.  Of equal texts the row with the most
+    characters stays, then the smallest ``doc_id``; a row without one comes last.
+    Only rows that repeat both ``doc_id`` and text share one verdict.  An empty
+    table gives an empty result.
 
-    Returns ``doc_id, keep_id, group_size, kept, text_sha256``, one row per row.
+    Returns ``doc_id, keep_id, group_size, kept, text_sha256, text_hash``, one row
+    per row.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.length(text).alias("chars"), F.regexp_replace(text, WHITE_SPACE, "").alias("body"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.length(text).alias("chars"), F.regexp_replace(text, WHITE_SPACE, "").alias("body"))
     rows = rows.withColumn("content", content_hash(F.col("body")))
     groups = stored(_groups(rows, "content"), "exact-groups")
 
@@ -50,8 +56,9 @@ def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
         found = found.unionByName(clashing.join(_groups(clashing, "content", "body"), ["content", "body"]).drop("body"))
     return found.select(
         "doc_id",
-        "keep_id",
+        F.col("keep.doc_id").alias("keep_id"),
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        _order().eqNullSafe(F.col("keep")).alias("kept"),
         "text_sha256",
+        "text_hash",
     )

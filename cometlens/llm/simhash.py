@@ -171,19 +171,30 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, bits: int = MAX_BIT
     """Group documents whose fingerprints are linked within ``bits`` bits, directly or through others.
 
     Reads ``doc_id`` and ``text`` and ignores other columns.  ASCII letters are
-    lower-cased; words are split at white space.  Null, empty and blank texts have
-    fingerprint 0 and are linked like any other.  Rows that repeat a ``doc_id``
-    each get a result.  A row without ``doc_id`` links no others; its component is
-    that of an equal fingerprint, else null.  An empty table gives an empty result.
-
-    Returns ``doc_id, fingerprint`` (16 hex digits) and ``component_id``, the
-    smallest ``doc_id`` of the group.
+    lower-cased; words are split at white space, in texts of any length.  Null,
+    empty and blank texts have fingerprint 0 and are linked like any other.  Rows
+    that repeat a ``doc_id`` each get the result of their own text, and rows
+    without ``doc_id`` are linked too.  An empty table gives an empty result.
+
+    Returns ``doc_id, fingerprint`` (16 hex digits), ``component_id``, the smallest
+    ``doc_id`` of the group (null if none has one), ``text_hash``, and ``kept``,
+    true for one text of each group: that of ``component_id``.
     """
     fingerprints = F.pandas_udf(
         lambda texts: pd.Series(np.fromiter((fingerprint(t, shingle) for t in texts), np.uint64, len(texts)).view(np.int64)), "long"
     )
-    prints = stored(docs.select("doc_id", fingerprints("text").alias("code")), "fingerprints")
-    codes = stored(prints.where("doc_id IS NOT NULL").groupBy("code").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    roots = component_roots(near_links(codes, bits, shard_rows))
-    groups = codes.join(roots, "node", "left").select("code", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(groups, "code", "left").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+    prints = stored(docs.select("doc_id", fingerprints("text").alias("code"), F.xxhash64("text").alias("text_hash")), "fingerprints")
+    row = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")
+    codes = stored(prints.groupBy("code").agg(F.min(row).alias("first")), "distinct-fingerprints")
+    roots = stored(component_roots(near_links(codes.select("code", F.col("code").alias("node")), bits, shard_rows)), "fingerprint-groups")
+    linked = codes.join(roots.union(roots.select("root", "root").distinct()), F.col("code") == F.col("node"))
+    firsts = linked.groupBy("root").agg(F.min("first").alias("group_first"))
+    linked = linked.join(firsts, "root").select("code", "group_first")
+    groups = codes.join(linked, "code", "left").select("code", F.coalesce("group_first", "first").alias("first"))
+    return prints.join(groups, "code").select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"),
+        "text_hash",
+        row.eqNullSafe(F.col("first")).alias("kept"),
+    )

@@ -13,9 +13,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``; null counts as an id."""
-    return docs.join(ids.select(F.col("doc_id").alias("wanted_id")), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+def with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and text are in ``wanted``, which has ``doc_id`` and ``text_hash``.
+
+    Null counts as an id.  Texts that share a ``doc_id`` are told apart.
+    """
+    wanted = wanted.select(F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_hash"))
+    return docs.join(wanted, same, "left_semi")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -4,7 +4,9 @@ The vocabulary's tokenizer drops white space and never joins words across it, so
 a text's ids are those of its words one after another.  Words are looked up in a
 table that each Python worker fills as it reads and keeps for its next task.  The
 vocabulary has no capitals and never joins a letter with the full stop or comma
-after it, so those forms need no entry of their own.
+after it, so those forms need no entry of their own.  That holds for letters that
+stay one letter when lower-cased and normalised; other scripts have letters that
+end in a mark, which does join, so only the Latin letters up to U+00FF are split.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ class WordTokenizer(dict):
         self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+        if len(word) > 1 and word[-1] in ".," and word[-2] <= "\u00ff" and word[-2].isalpha():
             return self[word[:-1]] + self[word[-1]]
         if word.isascii() and word != word.lower() and "<|" not in word:
             return self[word.lower()]

@@ -58,6 +58,17 @@ def test_near_groups_equal_brute_force(documents):
     assert len(set(want.values())) < len(texts)
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    a, other = prose(1, 300), prose(2, 300)
+    near = a.replace(a.split()[150], "changed", 1)
+    docs = spark.createDataFrame([(1, a), (2, near), (2, other), (2, other)], "doc_id long, text string")
+    got = {(r.doc_id, r.fingerprint): (r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    code = lambda t: f"{fingerprint(t):016x}"
+    assert got == {(1, code(a)): (1, True), (2, code(near)): (1, False), (2, code(other)): (2, True)}
+    spaced = spark.createDataFrame([(1, "a  b"), (2, "a b"), (2, "c"), (1, "ab")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_duplicates(spaced).collect()) == [(1, 1, 3, False), (1, 1, 3, True), (2, 1, 3, False), (2, 2, 1, True)]
+
+
 def passages():
     shared, long = prose(1, 250), prose(2, 900)
     return [

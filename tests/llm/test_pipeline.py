@@ -40,6 +40,16 @@ def test_stages_keep_clean_documents(spark, rows):
         assert stage(spark, rows.limit(0), "").count() == 0
 
 
+def test_copies_go_and_clean_texts_stay_when_ids_repeat(spark):
+    a, other = prose(0), prose(1)
+    near = a + " end"
+    docs = spark.createDataFrame([(1, a), (2, near), (2, other), (3, "x"), (3, a + " ")], "doc_id long, text string")
+    docs = pipeline.without_copies(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == sorted([(2, near), (2, other), (3, "x"), (3, a + " ")])
+    docs = pipeline.without_near_copies(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == sorted([(2, near), (2, other), (3, "x")])
+
+
 def test_rows_without_an_id(spark, rows, vocabulary):
     groups = {r.fingerprint: r.component_id for r in near_duplicates(rows).where("doc_id IS NULL").collect()}
     assert len(groups) == 2 and None in groups.values() and 0 in groups.values()
