@@ -15,7 +15,7 @@ from cometlens.llm.language import with_known_language
 from cometlens.llm.mixing import mixed_documents
 from cometlens.llm.packing import pack_documents
 from cometlens.llm.simhash import near_duplicates
-from cometlens.llm.tables import read_table, stored, with_ids
+from cometlens.llm.tables import read_table, stored, with_texts
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -25,13 +25,12 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one of each group of equal texts; rows given twice count once."""
-    kept = exact_duplicates(docs).where("kept")
-    return with_ids(docs, kept).dropDuplicates(["doc_id", "text"])
+    return with_texts(docs, exact_duplicates(docs).where("kept")).dropDuplicates(["doc_id", "text"])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the smallest document id of each group of near-duplicates."""
-    return with_ids(docs, near_duplicates(docs).where("doc_id = component_id OR component_id IS NULL"))
+    """Keep one text of each group of near-duplicates, that of the smallest document id."""
+    return with_texts(docs, near_duplicates(docs).where("kept"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
