@@ -14,10 +14,12 @@ from cometlens.llm.mixing import curriculum_mix
 from cometlens.llm.neighbours import nearest_neighbours
 from cometlens.llm.packing import pack_documents
 from cometlens.llm.personal_data import KINDS, digest, personal_data
+from cometlens.llm.quality import quality_verdicts
 from cometlens.llm.repeats import remove_repeats
 from cometlens.llm.simhash import near_duplicates
 from cometlens.llm.tables import read_table
 from cometlens.llm.token_matrix import token_windows
+from cometlens.llm.vector_codes import vector_codes
 
 
 def tokenizer_file() -> str:
@@ -83,3 +85,13 @@ def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Each document's predicted language."""
     return identify_languages(read_table(spark, root, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding as four codebook numbers, with its error and that of its label."""
+    return vector_codes(read_table(spark, root, "embeddings"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's quality counts and whether it is kept."""
+    return quality_verdicts(read_table(spark, root, "documents"))
