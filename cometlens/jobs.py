@@ -26,7 +26,7 @@ from cometlens.operators import (
     summaries,
     windows,
 )
-from cometlens.plans import report, runs, snapshot, upkeep
+from cometlens.plans import history, report, runs, snapshot, upkeep
 from cometlens.sources import ingest, schemas
 from cometlens.sources.store import Store
 from cometlens.sources.tables import Tables
@@ -370,12 +370,11 @@ def approx_sky_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outburst_score(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
-    """Score every measurement; the store's ``scored_photometry`` gets the new statistic."""
+    """Score every measurement; the store's photometry gets the new statistics."""
     t = Tables(spark, root)
     store = Store(spark, store_folder or run_folder(spark, "outburst-score"))
-    scores = lightcurves.outburst_score(t.photometry, t.detections, t.nights)
-    store.publish("scored_photometry", lightcurves.with_scores(t.photometry, scores))
-    return scores
+    history.rescore(t, store, history.found_history(t, store).select("objid", "nightid").distinct(), ["objid", "nightid"])
+    return lightcurves.outburst_score(t.photometry, t.detections, t.nights)
 
 
 def outburst_episodes(spark: SparkSession, root: str, gap: int = 14) -> DataFrame:
@@ -471,6 +470,23 @@ def unfinished_products_run(
     return upkeep.unfinished_products_run(Tables(spark, root), store, dt.datetime.now(), force)
 
 
+def measure_score_publish_run(
+    spark: SparkSession, root: str, force: bool = False, store_folder: str | None = None
+) -> DataFrame:
+    """Measure what lacks photometry (all when forced), score everything, publish the browse table."""
+    store = Store(spark, store_folder or run_folder(spark, "measure-score-publish"))
+    return upkeep.measure_score_publish_run(Tables(spark, root), store, dt.datetime.now(), force)
+
+
+def late_exposures_run(
+    spark: SparkSession, root: str, since: dt.datetime | None = None, store_folder: str | None = None
+) -> DataFrame:
+    """Correct the scores that exposures landed after ``since`` change, with the alerts this raises or withdraws."""
+    t = Tables(spark, root)
+    store = Store(spark, store_folder or run_folder(spark, "late-exposures"))
+    return upkeep.late_exposures_run(t, store, since or _default_since(t))
+
+
 def browse_snapshot_rebuild(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
     """Rebuild and publish the browse snapshot; returns the published rows."""
     t = Tables(spark, root)

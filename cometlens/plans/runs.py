@@ -6,9 +6,11 @@
 * ``target_add_run`` / ``target_update_run``: one target over all history.
 
 Stages run in order and each only after the previous one's write succeeded
-(a failed write raises and stops the run).  Every write replaces whole nights
-or publishes a new version, so rerunning a run with the same parameters leaves
-the stored tables as they were.  Found-row ids derive only from (objid, pid).
+(a failed write raises and stops the run).  A stage of the night chain reads what
+the stages before it have stored, and finished stages are noted: a run that was
+stopped goes on where it ended.  Every write replaces whole nights or publishes a
+new version, so rerunning a run with the same parameters leaves the stored tables
+as they were.  Found-row ids derive only from (objid, pid).
 """
 
 from __future__ import annotations
@@ -34,6 +36,16 @@ from cometlens.operators.lightcurves import outburst_score
 from cometlens.operators.search import search_targets, with_foundid
 from cometlens.operators.selection import night_by_date
 from cometlens.operators.sky import sky_coverage_maps
+from cometlens.plans.history import (
+    STORED_FOUND,
+    STORED_PHOTOMETRY,
+    affected_pairs,
+    found_as_detections,
+    found_history,
+    mark_searched,
+    photometry_history,
+    rescore,
+)
 from cometlens.plans.report import nightly_summary
 from cometlens.plans.snapshot import browse_snapshot, rebuild_snapshot
 from cometlens.sources import schemas
@@ -43,11 +55,6 @@ from cometlens.sources.tables import Tables, current_pointings, current_pointing
 
 FOUND_COLUMNS = [f.name for f in schemas.FOUND.fields]
 
-# Stored found rows keep the interpolated Sun direction for the image stages.
-STORED_FOUND = StructType(schemas.FOUND.fields + [StructField("sun_angle", DoubleType())])
-
-STORED_PHOTOMETRY = StructType(schemas.PHOTOMETRY.fields + [StructField("objid", LongType()), StructField("nightid", LongType())])
-
 CUTOUT = StructType([
     StructField("foundid", LongType()), StructField("objid", LongType()), StructField("nightid", LongType()),
     StructField("band", StringType()), StructField("sun_angle", DoubleType()), StructField("zp", DoubleType()),
@@ -61,15 +68,10 @@ STACK = StructType([
     StructField("pixels", ArrayType(DoubleType())),
 ])
 
-APERTURE_RADIUS = 5.0
+PREVIEW = StructType([f for f in STACK.fields if f.name not in ("n_images", "pixels")] + [StructField("preview", ArrayType(IntegerType()))])
+PAIRS = StructType([StructField("objid", LongType()), StructField("nightid", LongType())])
 
-
-def found_as_detections(found: DataFrame, found_at) -> DataFrame:
-    """Found rows in the detection layout the image and report operators read."""
-    return found.select(
-        "foundid", "objid", "pid", "nightid", "obsjd", "ra", "dec", "vmag", "ra3sig", "dec3sig", "sun_angle", "band",
-        F.lit(found_at).cast(TimestampNTZType()).alias("found_at"),
-    )
+APERTURE_RADIUS = 5.0
 
 
 def _products(images: DataFrame, found: DataFrame, run_at) -> dict[str, DataFrame]:
@@ -89,29 +91,10 @@ def measurements(images: DataFrame, det: DataFrame, run_at, night_tiles: DataFra
     )
 
 
-def _scored(
-    store: Store, tables: Tables, new_phot: DataFrame, scope: DataFrame, keys: list[str],
-    found: DataFrame | None = None,
-) -> DataFrame:
-    """New photometry rows with outburst scores against their targets' history.
-
-    History is what the store holds and, for observations that no run has made
-    again, the survey's landed detections and photometry.  ``found`` is the
-    found-row view to score against (the stored one by default).
-    """
-    stored_found = store.read("found", STORED_FOUND) if found is None else found
-    targets = new_phot.select("objid").distinct()
-    history = store.read("photometry", STORED_PHOTOMETRY).join(scope, keys, "left_anti").unionByName(new_phot)
-    det = found_as_detections(stored_found, None).join(targets, "objid", "left_semi")
-    earlier = tables.detections.join(targets, "objid", "left_semi").join(det, ["objid", "pid"], "left_anti").select(*det.columns)
-    measured = tables.photometry.join(earlier, "foundid", "left_semi")
-    history = history.drop("objid", "nightid").unionByName(measured)
-    scores = outburst_score(history, det.unionByName(earlier), tables.nights).select("foundid", F.col("ostat").alias("_score"))
-    return (
-        new_phot.join(scores, "foundid", "left")
-        .withColumn("ostat", F.col("_score"))
-        .drop("_score")
-    )
+def _with_earlier(new: DataFrame, earlier: DataFrame, found: DataFrame) -> DataFrame:
+    """New measurements, and for other observations in ``found`` the one they had."""
+    kept = earlier.join(found.select("foundid"), "foundid", "left_semi").join(new.select("foundid"), "foundid", "left_anti")
+    return new.unionByName(kept.select(*new.columns))
 
 
 def _search(tables: Tables, current: DataFrame, objids=None, ephemerides: DataFrame | None = None) -> DataFrame:
@@ -129,50 +112,67 @@ def _nights_run(
     run_at: dt.datetime,
     landed: DataFrame | None = None,
     with_summary: bool = False,
+    name: str = "nights",
 ) -> DataFrame:
     """The night chain shared by the daily, redo and streaming runs.
 
     ``landed`` overrides the landed pointings (all deliveries so far);
     ``with_summary`` also refreshes the nightly summary of the touched nights.
+    A run is known by ``name`` and the deliveries it works on; if it was stopped,
+    the same call goes on where it ended.
     """
     nights = tables.nights
     landed = tables.pointings if landed is None else landed
-    _, quarantine = ingest_pointings(landed, nights, touched)
-    current = current_pointings_of(landed, touched).select(*POINTING_COLUMNS).persist()
-    store.replace_nights("pointings", current, touched)
-    store.replace_nights("quarantine_pointings", quarantine, touched)
-    store.replace_nights(
-        "exposure_counts", night_exposure_counts(nights.join(touched, "nightid", "left_semi"), current), touched
-    )
-
-    found = _search(tables, current).persist()
-    store.replace_nights("found", found, touched)
-
-    store.publish("orphans", _orphans(store, touched))
-
-    products = _products(tables.images, found, run_at)
-    for name in ("cutouts", "projected", "stacks"):
-        store.replace_nights(name, products[name], touched)
-    store.replace_nights(
-        "photometry", cut_lineage(_scored(store, tables, products["photometry"], touched, ["nightid"])), touched
-    )
-
-    snapshot = browse_snapshot(
-        found_as_detections(store.read("found", STORED_FOUND), run_at), tables.targets, nights,
-        store.read("photometry", STORED_PHOTOMETRY).drop("objid", "nightid"),
-    )
-    rebuild_snapshot(store, snapshot)
-    store.replace_nights("sky", sky_coverage_maps(current, found_as_detections(found, run_at)), touched)
+    touched = touched.select("nightid").distinct()
+    given = landed.join(touched, "nightid", "left_semi").agg(F.count("*"), F.sum(F.xxhash64("pid", "ingested_at").cast("decimal(38,0)"))).first()
+    stage = store.resume(f"{name} {run_at} {given[0]} {given[1]}")
+    of_nights = lambda table, schema: store.read(table, schema).join(touched, "nightid", "left_semi")
+
+    def land() -> None:
+        _, quarantine = ingest_pointings(landed, nights, touched)
+        current = current_pointings_of(landed, touched).select(*POINTING_COLUMNS).persist()
+        store.replace_nights("pointings", current, touched)
+        store.replace_nights("quarantine_pointings", quarantine, touched)
+        store.replace_nights("exposure_counts", night_exposure_counts(nights.join(touched, "nightid", "left_semi"), current), touched)
+        current.unpersist()
+
+    def search() -> None:
+        store.replace_nights("found", _search(tables, of_nights("pointings", schemas.POINTINGS)), touched)
+        mark_searched(store, nights=touched)
+        store.publish("orphans", _orphans(store, touched))
+
+    stage("pointings", land)
+    stage("search", search)
+    det = found_as_detections(of_nights("found", STORED_FOUND), run_at)
+    stage("cutouts", lambda: store.replace_nights("cutouts", imaging.extract_cutouts(tables.images, det), touched))
+    stage("projected", lambda: store.replace_nights("projected", imaging.reproject_cutouts(of_nights("cutouts", CUTOUT)), touched))
+    stage("stacks", lambda: store.replace_nights("stacks", imaging.nightly_stacks(of_nights("projected", PROJECTED)), touched))
+    stage("previews", lambda: store.replace_nights("previews", imaging.stack_previews(of_nights("stacks", STACK)), touched))
+
+    # what happened on these nights also changes scores of the fortnight after them
+    stage("scope", lambda: store.publish("refresh_scope", affected_pairs(tables, store, touched)))
+    measure = lambda: cut_lineage(_with_earlier(measurements(tables.images, det, run_at), photometry_history(tables, store, touched), det))
+    stage("photometry", lambda: store.replace_nights("photometry", measure(), touched))
+    stage("scores", lambda: rescore(tables, store, store.read_published("refresh_scope", PAIRS), ["objid", "nightid"]))
+
+    stage("snapshot", lambda: publish_snapshot(tables, store))
+    current = of_nights("pointings", schemas.POINTINGS)
+    stage("sky", lambda: store.replace_nights("sky", sky_coverage_maps(current, det), touched))
     if with_summary:
-        summary = nightly_summary(
+        summary = lambda: nightly_summary(
             found_as_detections(store.read("found", STORED_FOUND), run_at), tables.targets,
             store.read("photometry", STORED_PHOTOMETRY).drop("objid", "nightid"),
             nights.join(touched, "nightid", "left_semi"), few_nights=True,
         )
-        store.replace_nights("summary", summary, touched)
-    for df in (current, found, products["cutouts"], products["projected"]):
-        df.unpersist()
-    return store.read("found", STORED_FOUND).join(touched, "nightid", "left_semi").select(*FOUND_COLUMNS)
+        stage("summary", lambda: store.replace_nights("summary", summary(), touched))
+    stage("end")
+    return of_nights("found", STORED_FOUND).select(*FOUND_COLUMNS)
+
+
+def publish_snapshot(tables: Tables, store: Store) -> DataFrame:
+    """Publish the browse table of all observations, with their measurements in force."""
+    photometry = photometry_history(tables, store).drop("objid", "nightid")
+    return rebuild_snapshot(store, browse_snapshot(found_history(tables, store), tables.targets, tables.nights, photometry))
 
 
 def _orphans(store: Store, scope: DataFrame) -> DataFrame:
@@ -196,7 +196,7 @@ def daily_search_run(tables: Tables, store: Store, since: dt.datetime) -> DataFr
     with the same ``since`` writes the same rows.
     """
     touched = tables.pointings.filter(F.col("ingested_at") > F.lit(since)).select("nightid").distinct().persist()
-    return _nights_run(tables, store, touched, since)
+    return _nights_run(tables, store, touched, since, name="daily")
 
 
 def date_redo_run(tables: Tables, store: Store, date: str | dt.date, run_at: dt.datetime | None = None) -> DataFrame:
@@ -207,7 +207,7 @@ def date_redo_run(tables: Tables, store: Store, date: str | dt.date, run_at: dt.
     if run_at is None:
         d = dt.date.fromisoformat(str(date))
         run_at = dt.datetime.combine(d + dt.timedelta(days=1), dt.time(10, 2))
-    return _nights_run(tables, store, night, run_at)
+    return _nights_run(tables, store, night, run_at, name="redo")
 
 
 def target_add_run(
@@ -241,8 +241,10 @@ def target_add_run(
     found = cut_lineage(_search(tables, current, objids=[objid], ephemerides=eph))
     products = _products(tables.images, found, run_at)
     stacks = cut_lineage(products["stacks"])
-    found_view = store.read("found", STORED_FOUND).join(one, "objid", "left_anti").unionByName(found)
-    scored = cut_lineage(_scored(store, tables, products["photometry"], one, ["objid"], found_view))
+    det = found_as_detections(found, run_at)
+    measured = _with_earlier(products["photometry"], photometry_history(tables, store).join(one, "objid", "left_semi"), det)
+    scores = outburst_score(measured.drop("objid", "nightid"), det, tables.nights).select("foundid", "ostat")
+    scored = cut_lineage(measured.drop("ostat").join(scores, "foundid", "left").select(*STORED_PHOTOMETRY.fieldNames()))
 
     # ... then publish: a failure above leaves the target's stored rows as they were
     store.publish("ephemerides", merged_eph)
@@ -250,28 +252,16 @@ def target_add_run(
     store.merge_nights("cutouts", CUTOUT, products["cutouts"], one, ["objid"])
     store.merge_nights("projected", PROJECTED, products["projected"], one, ["objid"])
     store.merge_nights("stacks", STACK, stacks, one, ["objid"])
+    store.merge_nights("previews", PREVIEW, imaging.stack_previews(stacks), one, ["objid"])
     store.merge_nights("photometry", STORED_PHOTOMETRY, scored, one, ["objid"])
 
-    snapshot = browse_snapshot(
-        found_as_detections(store.read("found", STORED_FOUND), run_at), tables.targets, tables.nights,
-        store.read("photometry", STORED_PHOTOMETRY).drop("objid", "nightid"),
-    )
-    rebuild_snapshot(store, snapshot)
+    mark_searched(store, targets=one)
+    publish_snapshot(tables, store)
     for df in (eph, products["cutouts"], products["projected"]):
         df.unpersist()
     return store.read("found", STORED_FOUND).filter(F.col("objid") == F.lit(int(objid))).select(*FOUND_COLUMNS)
 
 
-def purge_target(store: Store, objid: int) -> None:
-    """Remove a target's ephemeris, found rows and products from the store."""
-    one = store.spark.createDataFrame([(int(objid),)], "objid bigint")
-    empty_found = store.spark.createDataFrame([], STORED_FOUND)
-    stored_eph = store.read_published("ephemerides", schemas.EPHEMERIDES)
-    store.publish("ephemerides", stored_eph.join(one, "objid", "left_anti"))
-    for name, schema in (("found", STORED_FOUND), ("cutouts", CUTOUT), ("projected", PROJECTED), ("stacks", STACK), ("photometry", STORED_PHOTOMETRY)):
-        store.merge_nights(name, schema, store.spark.createDataFrame([], schema) if name != "found" else empty_found, one, ["objid"])
-
-
 def target_update_run(
     tables: Tables, store: Store, objid: int, limits: tuple[dt.date, dt.date] | None = None
 ) -> DataFrame:
@@ -285,5 +275,4 @@ __all__ = [
     "date_redo_run",
     "target_add_run",
     "target_update_run",
-    "purge_target",
 ]

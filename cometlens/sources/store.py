@@ -20,18 +20,22 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BooleanType, StructField, StructType
+from pyspark.sql.types import AtomicType, BooleanType, LongType, StringType, StructField, StructType
 
 from cometlens.config import checkpoint_root
 
 # Column telling real rows (true) from night markers (false).
 LIVE = "_live"
 
+# Finished stages of runs.
+STAGES = StructType([StructField("run", StringType()), StructField("stage", StringType()), StructField("at", LongType())])
+
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return a frame reading it.
@@ -105,6 +109,28 @@ class Store:
         """All rows of a table written as one folder per stream batch."""
         return _read_or_empty(self.spark, self.table_path(name), schema)
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to a small table that is only ever added to."""
+        df.coalesce(1).write.mode("append").parquet(self.table_path(name))
+
+    def resume(self, run: str) -> Callable[[str, Callable[[], object]], None]:
+        """Begin a run, or go on with it if it was stopped.
+
+        Returns a function that does one named stage, unless the stopped run had
+        finished it.  The stage ``"end"`` closes the run, so the next one with this
+        name does all its stages again.
+        """
+        noted = self.read_batches("stages", STAGES).where(F.col("run") == run)
+        last_end = noted.where("stage = 'end'").agg(F.coalesce(F.max("at"), F.lit(0))).first()[0]
+        finished = {r.stage for r in noted.where(F.col("at") > last_end).collect()}
+
+        def stage(name: str, work: Callable[[], object] = lambda: None) -> None:
+            if name not in finished:
+                work()
+                self.append("stages", self.spark.createDataFrame([(run, name, time.time_ns())], STAGES))
+
+        return stage
+
     def replace_nights(self, name: str, df: DataFrame, nights: DataFrame | None = None) -> None:
         """Replace the ``nightid`` partitions present in ``df`` and in ``nights``.
 

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cometlens import jobs
-from cometlens.plans.runs import STORED_FOUND
+from cometlens.plans.history import STORED_FOUND
 from cometlens.sources.store import Store
 
 

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from cometlens import jobs
-from cometlens.plans.runs import STACK, STORED_PHOTOMETRY
+from cometlens.plans.history import STORED_PHOTOMETRY
+from cometlens.plans.runs import STACK
 from cometlens.plans.upkeep import rescored, stale_targets
 from cometlens.sources.store import Store
 from cometlens.sources.tables import Tables
