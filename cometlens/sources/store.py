@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from cometlens.config import checkpoint_root
 
@@ -147,12 +147,10 @@ class Store:
                 F.lit(False).alias(LIVE),
             )
             rows = rows.unionByName(markers)
-        # Range-partition on (nightid, a row key) so each night is written by
-        # one or a few tasks: few files per night, and a hot night still
-        # spreads over several tasks.
-        spread = [f.name for f in df.schema.fields if f.name != "nightid" and isinstance(f.dataType, AtomicType)][:1]
+        # Adaptive execution gathers each night in few files and spreads a large
+        # one over several tasks.
         (
-            rows.repartitionByRange("nightid", *spread)
+            rows.hint("rebalance", "nightid")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("nightid")
