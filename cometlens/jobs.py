@@ -516,8 +516,7 @@ def ingest_ephemerides(
     t = Tables(spark, root)
     store = Store(spark, store_folder or run_folder(spark, "ingest-ephemerides"))
     new_rows = ingest.ingest_ephemerides(t.ephemerides, t.targets, start, stop, objids).persist()
-    stored = store.read_published("ephemerides", schemas.EPHEMERIDES)
-    store.publish("ephemerides", ingest.upsert_ephemerides(stored, new_rows))
+    ingest.merge_ephemerides(store, new_rows)
     return store.read_published("ephemerides", schemas.EPHEMERIDES).join(new_rows.select("objid", "jd"), ["objid", "jd"], "left_semi")
 
 
@@ -528,16 +527,13 @@ def purge_targets(spark: SparkSession, root: str, objids: list[int] | None = Non
     t = Tables(spark, root)
     store = Store(spark, store_folder or run_folder(spark, "purge"))
     drop = spark.createDataFrame([(int(o),) for o in (objids or [])], "objid bigint")
-    stored = store.read("detections", schemas.DETECTIONS)
-    if stored.isEmpty():
+    if not store.has_nights("detections"):
         _, keep = hygiene.purge_targets(t.ephemerides, t.detections, drop)
         store.replace_nights("detections", keep, t.detections.select("nightid"))
     else:
-        store.merge_nights("detections", schemas.DETECTIONS, stored.limit(0), drop, ["objid"])
-    ephemerides = store.read_published("ephemerides", schemas.EPHEMERIDES)
-    if ephemerides.isEmpty():
-        ephemerides = t.ephemerides.distinct()
-    store.publish("ephemerides", ephemerides.join(drop, "objid", "left_anti"))
+        store.merge_nights("detections", schemas.DETECTIONS, spark.createDataFrame([], schemas.DETECTIONS), drop, ["objid"])
+    landed = t.ephemerides.distinct().join(drop, "objid", "left_anti")
+    ingest.merge_ephemerides(store, landed.limit(0) if store.has_published("ephemerides") else landed, drop)
     return store.read("detections", schemas.DETECTIONS).select(*selection.DETECTION_COLUMNS)
 
 

@@ -49,7 +49,7 @@ from cometlens.plans.history import (
 from cometlens.plans.report import nightly_summary
 from cometlens.plans.snapshot import browse_snapshot, rebuild_snapshot
 from cometlens.sources import schemas
-from cometlens.sources.ingest import POINTING_COLUMNS, ingest_ephemerides, ingest_pointings, upsert_ephemerides
+from cometlens.sources.ingest import POINTING_COLUMNS, ingest_ephemerides, ingest_pointings, merge_ephemerides
 from cometlens.sources.store import Store, cut_lineage
 from cometlens.sources.tables import Tables, current_pointings, current_pointings_of
 
@@ -228,10 +228,6 @@ def target_add_run(
 
     # compute every new row first ...
     eph = ingest_ephemerides(tables.ephemerides, tables.targets, objids=[objid]).persist()
-    stored_eph = store.read_published("ephemerides", schemas.EPHEMERIDES)
-    if replace_ephemeris:
-        stored_eph = stored_eph.join(one, "objid", "left_anti")
-    merged_eph = cut_lineage(upsert_ephemerides(stored_eph, eph))
 
     current = current_pointings(tables.pointings)
     if limits is not None:
@@ -247,7 +243,7 @@ def target_add_run(
     scored = cut_lineage(measured.drop("ostat").join(scores, "foundid", "left").select(*STORED_PHOTOMETRY.fieldNames()))
 
     # ... then publish: a failure above leaves the target's stored rows as they were
-    store.publish("ephemerides", merged_eph)
+    merge_ephemerides(store, eph, drop=one if replace_ephemeris else None)
     store.merge_nights("found", STORED_FOUND, found, one, ["objid"])
     store.merge_nights("cutouts", CUTOUT, products["cutouts"], one, ["objid"])
     store.merge_nights("projected", PROJECTED, products["projected"], one, ["objid"])

@@ -10,6 +10,8 @@ Two kinds of table:
 * versioned tables, written whole to a new version folder; a small manifest
   row is appended only after the data write succeeded, and readers take the
   newest listed version, so a failed rebuild leaves the previous one readable.
+  Such a table can also be published in parts, each with versions of its own, so
+  that a change writes only the parts it touches.
 
 A run that rewrites rows it has just read cuts the lineage with
 ``checkpoint()`` (into the shared ``spark.checkpoint.dir``) first; frames that
@@ -24,7 +26,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -33,6 +35,11 @@ from cometlens.config import checkpoint_root
 # Column telling real rows (true) from night markers (false).
 LIVE = "_live"
 
+# Column naming a row's part in the folders of a table published in parts.
+PART = "_part"
+
+MANIFEST = "version string, path string, part bigint"
+
 # Finished stages of runs.
 STAGES = StructType([StructField("run", StringType()), StructField("stage", StringType()), StructField("at", LongType())])
 
@@ -56,36 +63,46 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
         return spark.createDataFrame([], schema)
 
 
+def _new_version(table_dir: str) -> tuple[str, str]:
+    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+    return version, f"{table_dir}/versions/{version}"
+
+
+def _list_versions(spark: SparkSession, table_dir: str, rows: list[tuple]) -> None:
+    """Make complete versions visible to readers, all at once."""
+    spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").json(f"{table_dir}/manifest")
+
+
 def publish_version(df: DataFrame, table_dir: str, partition_by: str | None = None) -> str:
     """Write ``df`` as a new version of a versioned table and list it."""
-    spark = df.sparkSession
-    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
-    path = f"{table_dir}/versions/{version}"
+    version, path = _new_version(table_dir)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    spark.createDataFrame([(version, path)], "version string, path string").coalesce(1).write.mode("append").json(
-        f"{table_dir}/manifest"
-    )
+    _list_versions(df.sparkSession, table_dir, [(version, path, None)])
     return path
 
 
-def published_path(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the newest complete version, or None before the first one."""
+def published_paths(spark: SparkSession, table_dir: str) -> dict[int | None, str | None]:
+    """Folder of each part's newest complete version; a table published whole is one part, None.
+
+    Parts that became empty have no folder.
+    """
     try:
-        manifest = spark.read.schema("version string, path string").json(f"{table_dir}/manifest")
+        manifest = spark.read.schema(MANIFEST).json(f"{table_dir}/manifest")
     except AnalysisException:
-        return None
-    row = manifest.agg(F.max_by("path", "version").alias("path")).first()
-    return None if row is None else row["path"]
+        return {}
+    return {r.part: r.path for r in manifest.groupBy("part").agg(F.max_by("path", "version").alias("path")).collect()}
 
 
-def read_published(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    path = published_path(spark, table_dir)
-    if path is None:
+def read_published(spark: SparkSession, table_dir: str, schema: StructType, parts: list[int] | None = None) -> DataFrame:
+    """The published rows, of the listed parts only if any are listed."""
+    folders = published_paths(spark, table_dir)
+    paths = [path for part, path in folders.items() if path and (parts is None or part in parts)]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 class Store:
@@ -105,6 +122,10 @@ class Store:
         df = _read_or_empty(self.spark, self.table_path(name), stored)
         return df.filter(F.col(LIVE)).select(*schema.fieldNames())
 
+    def has_nights(self, name: str) -> bool:
+        """Whether a night-partitioned table was ever written, even if it is empty now."""
+        return not _read_or_empty(self.spark, self.table_path(name), StructType([StructField(LIVE, BooleanType())])).isEmpty()
+
     def read_batches(self, name: str, schema: StructType) -> DataFrame:
         """All rows of a table written as one folder per stream batch."""
         return _read_or_empty(self.spark, self.table_path(name), schema)
@@ -173,5 +194,22 @@ class Store:
     def publish(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
         return publish_version(df, self.table_path(name), partition_by)
 
-    def read_published(self, name: str, schema: StructType) -> DataFrame:
-        return read_published(self.spark, self.table_path(name), schema)
+    def publish_parts(self, name: str, df: DataFrame, part: Column, parts: list[int]) -> None:
+        """Replace the listed parts of a table by the rows of ``df``; other parts stay as they are.
+
+        ``part`` gives the part of each row, one of ``parts``.  A listed part without
+        rows becomes empty.  The manifest is read whole, so the number of parts should be fixed.
+        """
+        if not parts:
+            return
+        version, path = _new_version(self.table_path(name))
+        df.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        written = _read_or_empty(self.spark, path, StructType([StructField(PART, LongType())]))
+        filled = {r[0] for r in written.distinct().collect()}
+        _list_versions(self.spark, self.table_path(name), [(version, f"{path}/{PART}={p}" if p in filled else None, p) for p in parts])
+
+    def read_published(self, name: str, schema: StructType, parts: list[int] | None = None) -> DataFrame:
+        return read_published(self.spark, self.table_path(name), schema, parts)
+
+    def has_published(self, name: str) -> bool:
+        return bool(published_paths(self.spark, self.table_path(name)))

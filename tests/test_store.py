@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cometlens.sources.store import Store
+from cometlens.sources.ingest import merge_ephemerides
+from cometlens.sources.schemas import EPHEMERIDES
+from cometlens.sources.store import Store, published_paths
+from tests.frames import frame
 
 SCHEMA = "nightid bigint, objid bigint, v double"
 
@@ -46,3 +49,33 @@ def test_failed_publish_leaves_previous_version_readable(spark, scratch):
     assert rows(store.read_published("s", schema)) == [(1, 1, 1.0)]
     store.publish("s", spark.createDataFrame([(3, 3, 3.0)], SCHEMA))
     assert rows(store.read_published("s", schema)) == [(3, 3, 3.0)]
+
+
+def test_parts_are_replaced_alone(spark, scratch):
+    store = Store(spark, scratch)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    store.publish_parts("p", spark.createDataFrame([(1, 1, 1.0), (2, 2, 2.0), (3, 3, 3.0)], SCHEMA), F.col("objid"), [1, 2, 3])
+    before = published_paths(spark, store.table_path("p"))
+    store.publish_parts("p", spark.createDataFrame([(9, 1, 9.0)], SCHEMA), F.col("objid"), [1, 2])
+    assert rows(store.read_published("p", schema)) == [(3, 3, 3.0), (9, 1, 9.0)]
+    assert rows(store.read_published("p", schema, [1, 2])) == [(9, 1, 9.0)]
+    assert published_paths(spark, store.table_path("p"))[3] == before[3]
+    bad = spark.createDataFrame([(2, 3, 2.0)], SCHEMA).withColumn("v", F.raise_error(F.lit("stage failed")).cast("double"))
+    with pytest.raises(Exception):
+        store.publish_parts("p", bad, F.col("objid"), [3])
+    assert rows(store.read_published("p", schema, [3])) == [(3, 3, 3.0)]
+
+
+def test_one_target_rewrites_one_bucket_of_ephemerides(spark, scratch):
+    store = Store(spark, scratch)
+    row = lambda objid, jd, vmag: {"objid": objid, "jd": jd, "vmag": vmag}
+    merge_ephemerides(store, frame(spark, EPHEMERIDES, [row(o, float(d), 1.0) for o in range(20) for d in range(3)]))
+    before = published_paths(spark, store.table_path("ephemerides"))
+    one = spark.createDataFrame([(7,)], "objid bigint")
+    merge_ephemerides(store, frame(spark, EPHEMERIDES, [row(7, 1.0, 2.0)]))
+    values = lambda: sorted((r.jd, r.vmag) for r in store.read_published("ephemerides", EPHEMERIDES).where("objid = 7").collect())
+    assert values() == [(0.0, 1.0), (1.0, 2.0), (2.0, 1.0)]
+    merge_ephemerides(store, frame(spark, EPHEMERIDES, [row(7, 5.0, 3.0)]), drop=one)
+    assert values() == [(5.0, 3.0)] and store.read_published("ephemerides", EPHEMERIDES).count() == 58
+    after = published_paths(spark, store.table_path("ephemerides"))
+    assert sum(after[p] != before[p] for p in before) == 1
