@@ -18,6 +18,7 @@ from cometlens.operators import (
     hygiene,
     images,
     lightcurves,
+    periods,
     ranking,
     residuals,
     search,
@@ -26,9 +27,9 @@ from cometlens.operators import (
     summaries,
     windows,
 )
-from cometlens.plans import history, report, runs, snapshot, upkeep
+from cometlens.plans import history, merging, report, runs, snapshot, upkeep
 from cometlens.sources import ingest, schemas
-from cometlens.sources.store import Store
+from cometlens.sources.store import Store, cut_lineage
 from cometlens.sources.tables import Tables
 
 
@@ -344,6 +345,14 @@ def stack_photometry(spark: SparkSession, root: str, size: int = 33) -> DataFram
     return images.stack_photometry(images.nightly_stacks(images.reproject_cutouts(cutouts), extra=("zp",)))
 
 
+def coma_profiles(spark: SparkSession, root: str, size: int = 33, max_error: float = 0.1) -> DataFrame:
+    t = Tables(spark, root)
+    cutouts = images.extract_cutouts(t.images, t.detections, size, t.night_tiles)
+    stacks = images.nightly_stacks(images.reproject_cutouts(cutouts), extra=("zp",))
+    measured = cut_lineage(images.stack_photometry(stacks, extra=("pixels",)))
+    return activity.coma_profiles(images.radial_profiles(measured, size, max_error=max_error), t.targets)
+
+
 def image_quality(spark: SparkSession, root: str) -> DataFrame:
     return images.image_quality(Tables(spark, root).images)
 
@@ -387,6 +396,11 @@ def dust_activity(spark: SparkSession, root: str) -> DataFrame:
     return activity.dust_activity(t.photometry, t.detections, t.ephemerides, t.targets)
 
 
+def light_curve_periods(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return periods.light_curve_periods(t.photometry, t.detections, t.ephemerides, t.targets)
+
+
 def light_curve_export(
     spark: SparkSession, root: str, desg: str | None = None, folder: str | None = None
 ) -> DataFrame:
@@ -487,6 +501,19 @@ def late_exposures_run(
     return upkeep.late_exposures_run(t, store, since or _default_since(t))
 
 
+def forced_photometry_run(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Magnitudes or limits of every target in every exposure that covers it; they
+    become the store's ``forced_photometry``."""
+    store = Store(spark, store_folder or run_folder(spark, "forced-photometry"))
+    return upkeep.forced_photometry_run(Tables(spark, root), store)
+
+
+def target_merge_run(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Merge catalogue entries of the same body; see ``plans.merging``."""
+    store = Store(spark, store_folder or run_folder(spark, "target-merge"))
+    return merging.target_merge_run(Tables(spark, root), store)
+
+
 def browse_snapshot_rebuild(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
     """Rebuild and publish the browse snapshot; returns the published rows."""
     t = Tables(spark, root)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cometlens.operators.aggregates import outburst_candidates
 from cometlens.operators.residuals import comet_points
+from cometlens.operators.selection import comet_catalogue
 
 AU_CM = 1.495978707e13
 ARCSEC_PER_PIXEL = 1.0116
@@ -53,3 +54,17 @@ def dust_activity(photometry: DataFrame, detections: DataFrame, ephemerides: Dat
     return p.groupBy("objid", "nightid", "band").agg(
         F.count("*").alias("n"), F.avg("rh_pred").alias("rh"), F.avg("delta_pred").alias("delta"), F.avg(afrho).alias("afrho")
     )
+
+
+def coma_profiles(profiles: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each comet's radial profile beside the median one of point-like targets of its night and filter.
+
+    A positive ``excess`` in the outer rings shows a coma.  The window holds one row
+    per target seen in a night.
+    """
+    comets = comet_catalogue(targets).select("objid", F.lit(True).alias("comet"))
+    p = profiles.join(comets, "objid", "left")
+    point = F.when(F.col("comet").isNull(), F.col("share"))
+    alike = Window.partitionBy("nightid", "band", "ring")
+    p = p.withColumn("n_ref", F.count(point).over(alike)).withColumn("ref_share", F.median(point).over(alike))
+    return p.where("comet").drop("comet").withColumn("excess", F.col("share") - F.col("ref_share"))

@@ -40,6 +40,11 @@ def _median(sorted_values: Column) -> Column:
 TILE = ["ra", "dec", "deg_per_px", "zp", "width", "height", "pixels"]
 
 
+def _latest_tiles(night_tiles: DataFrame) -> DataFrame:
+    """The id of the latest tile cut for each body in each exposure."""
+    return night_tiles.groupBy("objid", "pid").agg(F.max(F.struct("downloaded_at", "tileid"))["tileid"].alias("tileid"))
+
+
 def _with_tiles(detections: DataFrame, images: DataFrame, night_tiles: DataFrame | None) -> DataFrame:
     """Join detections with the latest tile cut for their own body, else with their exposure's tile.
 
@@ -47,8 +52,7 @@ def _with_tiles(detections: DataFrame, images: DataFrame, night_tiles: DataFrame
     """
     if night_tiles is None:
         return detections.join(images.select("pid", *TILE), "pid")
-    latest = night_tiles.groupBy("objid", "pid").agg(F.max(F.struct("downloaded_at", "tileid"))["tileid"].alias("tileid"))
-    d = detections.join(latest, ["objid", "pid"], "left")
+    d = detections.join(_latest_tiles(night_tiles), ["objid", "pid"], "left")
     own = d.join(night_tiles.select("tileid", *TILE), "tileid")
     return own.unionByName(d.filter(F.col("tileid").isNull()).join(images.select("pid", *TILE), "pid")).drop("tileid")
 
@@ -62,7 +66,11 @@ def tile_position(detections: DataFrame, images: DataFrame, night_tiles: DataFra
         "foundid", "objid", "nightid", "pid", "band", "sun_angle",
         F.col("ra").alias("t_ra"), F.col("dec").alias("t_dec"),
     )
-    m = _with_tiles(d, images, night_tiles)
+    return _placed(_with_tiles(d, images, night_tiles))
+
+
+def _placed(m: DataFrame) -> DataFrame:
+    """Rows of a tile and a sky position (t_ra, t_dec) with its pixel; positions off the tile give no row."""
     x = (F.col("width") - 1) / 2.0 + wrap180(F.col("t_ra") - F.col("ra")) * F.cos(F.radians("dec")) / F.col("deg_per_px")
     y = (F.col("height") - 1) / 2.0 + (F.col("t_dec") - F.col("dec")) / F.col("deg_per_px")
     m = m.withColumn("x", x).withColumn("y", y)
@@ -244,18 +252,69 @@ def aperture_photometry(
     return measure_apertures(tile_position(detections, images, night_tiles), ["foundid"], r, r_in, r_out)
 
 
-def stack_photometry(stacks: DataFrame, r: float = 5.0, r_in: float = 10.0, r_out: float = 15.0) -> DataFrame:
+def forced_photometry(predicted: DataFrame, night_tiles: DataFrame, r: float = 5.0, r_in: float = 10.0, r_out: float = 15.0) -> DataFrame:
+    """Measure the body's own latest tile at each predicted position, whether it was found there or not.
+
+    ``predicted`` has objid, pid, nightid, obsjd, band, ra and dec, a row per body and
+    exposure.  A flux of at least three times its noise is a detection; otherwise
+    ``mag`` is that of three times the noise, the limit.
+    """
+    keys = ["objid", "pid"]
+    places = predicted.select(*keys, F.col("ra").alias("t_ra"), F.col("dec").alias("t_dec"))
+    m = _placed(places.join(_latest_tiles(night_tiles), keys).join(night_tiles.select("tileid", *TILE), "tileid"))
+    m = measure_apertures(m, keys, r, r_in, r_out, ["zp", "noise"]).select(*keys, "zp", "n_ap", "flux", "noise")
+    # flagged after the join: a filter here would compute each measurement several times
+    usable = (F.col("n_ap") > 0) & F.col("noise").isNotNull()
+    rows = predicted.join(m, keys, "left").withColumns({c: F.when(usable, F.col(c)) for c in ("flux", "noise")})
+    rows = rows.withColumn("detected", (F.col("flux") > 0) & (F.col("flux") >= 3 * F.col("noise")))
+    light = F.when(F.col("detected"), F.col("flux")).otherwise(3 * F.col("noise"))
+    return rows.select(
+        *keys, "nightid", "obsjd", "band",
+        F.when(F.col("detected"), "detected").when(F.col("detected").isNull(), "unmeasured").otherwise("limit").alias("status"),
+        "flux", "noise",
+        F.when(light > 0, F.col("zp") - 2.5 * F.log10(light)).alias("mag"),
+        F.when(F.col("detected"), 1.0857 * F.col("noise") / F.col("flux")).alias("mag_err"),
+    )
+
+
+def stack_photometry(
+    stacks: DataFrame, r: float = 5.0, r_in: float = 10.0, r_out: float = 15.0, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Aperture photometry of the target at the centre of each stack.
 
     ``stacks`` carry ``zp``.  The flux is NULL where the aperture or the annulus
-    has no valid pixel.
+    has no valid pixel.  ``extra`` names further columns to keep.
     """
     centre = lambda side: (F.col(side) - 1) / 2.0
-    keys = ["objid", "nightid", "band", "n_images"]
+    keys = ["objid", "nightid", "band", "n_images", *extra]
     m = measure_apertures(stacks.withColumns({"x": centre("width"), "y": centre("height")}), keys, r, r_in, r_out, ["zp"])
     return m.withColumn("flux", F.when(F.col("n_ap") > 0, F.col("flux"))).drop("x", "y")
 
 
+def radial_profiles(measured: DataFrame, size: int, rings: int = 5, width: int = 2, max_error: float = 0.1) -> DataFrame:
+    """Brightness around the centre of each well measured stack, in rings ``width`` pixels wide.
+
+    ``measured`` are rows of ``stack_photometry`` with their ``pixels``, squares of
+    ``size``; store them first, or the filter here measures them again.  ``level`` is a ring's
+    median above the background and ``share`` compares it with the innermost ring.
+    """
+    y, x = np.indices((size, size)) - (size - 1) / 2
+    ring_of = (np.hypot(x, y) // width).astype(int).ravel()
+    m = measured.where(F.col("mag_err") <= max_error)
+
+    def values(ring: int) -> Column:
+        places = F.lit(np.flatnonzero(ring_of == ring).tolist())
+        return F.array_sort(F.filter(F.transform(places, lambda i: F.get("pixels", i)), lambda v: v.isNotNull()))
+
+    m = m.withColumn("rings", F.array(*(values(k) for k in range(rings))))
+    m = m.withColumn("levels", F.transform("rings", lambda v: _median(v) - F.col("bg")))
+    m = m.select("objid", "nightid", "band", "rings", F.get("levels", F.lit(0)).alias("inner"), F.posexplode("levels").alias("ring", "level"))
+    return m.select(
+        "objid", "nightid", "band", "ring", F.size(F.get("rings", F.col("ring"))).cast("bigint").alias("n_px"), "level",
+        F.when(F.col("inner") > 0, F.col("level") / F.col("inner")).alias("share"),
+    )
+
+
 def measure_apertures(
     m: DataFrame, keys: list[str], r: float, r_in: float, r_out: float, keep: list[str] | None = None
 ) -> DataFrame:
@@ -298,11 +357,12 @@ def measure_apertures(
     mean_ann = F.col("ann_sum") / F.col("n_ann")
     var = F.aggregate("ann", F.lit(0.0), lambda a, v: a + (v - mean_ann) * (v - mean_ann)) / (F.col("n_ann") - 1)
     m = m.withColumn("flux", F.col("ap_sum") - F.col("n_ap") * F.col("bg"))
+    m = m.withColumn("noise", F.when(F.col("n_ann") >= 2, F.sqrt(var) * F.sqrt(F.col("n_ap"))))
     positive = F.col("flux") > 0
     return m.select(
         *keys, *(keep or []), "x", "y", "n_ap", "n_ann", "bg", "flux",
         F.when(positive & F.col("zp").isNotNull(), F.col("zp") - 2.5 * F.log10("flux")).alias("mag"),
-        F.when(positive & (F.col("n_ann") >= 2), 1.0857 * F.sqrt(var) * F.sqrt(F.col("n_ap")) / F.col("flux")).alias("mag_err"),
+        F.when(positive, 1.0857 * F.col("noise") / F.col("flux")).alias("mag_err"),
     )
 
 

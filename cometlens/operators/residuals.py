@@ -61,8 +61,13 @@ def targets_missing_ephemerides(targets: DataFrame, detections: DataFrame, ephem
 
 def comet_points(photometry: DataFrame, detections: DataFrame, ephemerides: DataFrame, targets: DataFrame) -> DataFrame:
     """Clean current measurements of comets with the distances predicted for their time."""
+    return measured_points(photometry, only_comets(detections, targets), ephemerides, targets)
+
+
+def measured_points(photometry: DataFrame, detections: DataFrame, ephemerides: DataFrame, targets: DataFrame) -> DataFrame:
+    """Clean current measurements of the detections with the distances predicted for their time."""
     clean = current_photometry(photometry).filter(F.col("mag").isNotNull() & (F.col("flag") == 0)).select("foundid", "radius", "mag")
-    d = distinct_detections(only_comets(detections, targets)).select("foundid", "objid", "nightid", "band", "obsjd")
+    d = distinct_detections(detections).select("foundid", "objid", "nightid", "band", "obsjd")
     seg = ephemeris_segments(current_ephemerides(ephemerides, targets))
     return interpolate_at(d.join(clean, "foundid"), seg, columns=("delta", "rh"))
 

@@ -116,6 +116,10 @@ class Store:
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def new_folder(self, name: str) -> str:
+        """A folder nobody has used yet, for a set of tables that belong together."""
+        return f"{self.table_path(name)}/{uuid.uuid4().hex}"
+
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The live rows of a night-partitioned table (empty before the first write)."""
         stored = StructType(schema.fields + [StructField(LIVE, BooleanType())])
