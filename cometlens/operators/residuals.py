@@ -8,16 +8,27 @@ from pyspark.sql import functions as F
 from cometlens.functions.sky import separation_deg, wrap180
 from cometlens.operators.search import ephemeris_segments, interpolate_at, search_targets
 from cometlens.operators.selection import only_comets
-from cometlens.sources.tables import current_ephemerides, current_photometry, distinct_detections
+from cometlens.sources.tables import current_ephemerides, current_photometry, current_pointings, distinct_detections
+
+
+def _with_found(pointings: DataFrame, detections: DataFrame) -> DataFrame:
+    """Current exposures with the targets ``found`` in each.
+
+    A search that carries this list tells found from missed pairs by itself, so its
+    pairs, many more than the detections, are not shuffled to meet them.
+    """
+    found = detections.groupBy("pid").agg(F.collect_set("objid").alias("found"))
+    return current_pointings(pointings).join(found, "pid", "left").withColumn(
+        "found", F.coalesce("found", F.array().cast("array<bigint>"))
+    )
 
 
 def undetected_predictions(
     pointings: DataFrame, ephemerides: DataFrame, targets: DataFrame, detections: DataFrame
 ) -> DataFrame:
     """Exposures that should have held a target but have no observation of it."""
-    found = search_targets(pointings, ephemerides, targets, carry=("maglimit",))
-    seen = detections.select("objid", "pid").distinct()
-    return found.join(seen, ["objid", "pid"], "left_anti").select(
+    pairs = search_targets(_with_found(pointings, detections), ephemerides, targets, carry=("maglimit", "found"), current=True)
+    return pairs.filter(~F.array_contains("found", F.col("objid"))).select(
         "objid", "pid", "nightid", "band", "vmag", "maglimit", "separation"
     )
 
@@ -111,10 +122,7 @@ def night_completeness(
     """
     from cometlens.operators.aggregates import MAGNITUDE_BINS
 
-    found = detections.select("objid", "pid").distinct().withColumn("_found", F.lit(1))
-    pairs = search_targets(pointings, ephemerides, targets).select("objid", "pid", "nightid", "vmag").join(
-        found, ["objid", "pid"], "left"
-    )
+    pairs = search_targets(_with_found(pointings, detections), ephemerides, targets, carry=("found",), current=True)
     order = None
     for o, _, lo, hi in MAGNITUDE_BINS:
         cond = (F.col("vmag") > F.lit(lo)) & (F.col("vmag") <= F.lit(hi))
@@ -123,7 +131,7 @@ def night_completeness(
         pairs.withColumn("bin_order", order)
         .filter(F.col("bin_order").isNotNull())
         .groupBy("nightid", "bin_order")
-        .agg(F.count("*").alias("predicted"), F.count("_found").alias("found"))
+        .agg(F.count("*").alias("predicted"), F.count_if(F.array_contains("found", F.col("objid"))).alias("found"))
     )
     labels = F.array(*[F.struct(F.lit(o).alias("bin_order"), F.lit(label).alias("bin")) for o, label, _, _ in MAGNITUDE_BINS])
     grid = nights.select("nightid", F.explode(labels).alias("b")).select("nightid", "b.bin_order", "b.bin")

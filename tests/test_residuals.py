@@ -144,3 +144,10 @@ def test_rate_of_motion_directions(spark):
     got = {r.objid: r for r in rate_of_motion(eph, targets, nights).collect()}
     assert abs(got[1].rate_arcsec_per_hour - 150.0) < 1e-6 and abs(got[1].pa_deg - 90.0) < 1e-6
     assert abs(got[2].rate_arcsec_per_hour - 75.0) < 1e-6 and min(got[2].pa_deg, 360 - got[2].pa_deg) < 1e-6
+
+
+def test_missed_pairs_are_not_shuffled_to_meet_detections(spark, data_dir):
+    for job in (jobs.undetected_predictions, jobs.night_completeness):
+        plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        assert "array_contains(found" in plan
+        assert not [line for line in plan.splitlines() if "Join" in line and "objid" in line and "pid" in line.replace("objid", "")]

@@ -85,6 +85,22 @@ def test_footprints_of_very_different_sizes(spark):
     assert found(spark, ephem, points) == [(1, 1), (1, 2), (1, 4), (1, 6), (1, 7)]
 
 
+def test_pairs_are_judged_inside_the_join(spark):
+    # a filter on top of the join would carry every pair of a cell through the arc's formula
+    p, e, t = tables(spark, [(1, 2458800.5, 10.0, 0.0), (1, 2458801.5, 11.0, 0.0)], [(1, 2458801.0, 10.5, 0.0, 1.0)])
+    plan = search_targets(p, e, t)._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Join Inner" in line and "reach" in line)
+    assert "bend" in condition and condition.count("SIN(") <= 6
+
+
+def test_fast_arc_is_followed_at_the_edge(spark):
+    # half way along a 90-degree arc the straight line lies far inside the sphere
+    ephem = [(1, 2458800.5, 0.0, 0.0), (1, 2458801.5, 90.0, 0.0)]
+    t = 2458800.5 + 0.25  # RA 22.5
+    points = [(1, t, 22.5, 0.99, 1.0), (2, t, 22.5, 1.01, 1.0), (3, t, 24.0, 0.0, 1.4), (4, t, 24.0, 0.0, 1.6)]
+    assert found(spark, ephem, points) == [(1, 1), (1, 4)]
+
+
 def test_smoke_single_observation(spark):
     # one target's daily track in a month; three exposures on one night, one on the track
     ephem = [(1, 2458788.5 + i, 40.0 + 0.2 * i, 10.0) for i in range(30)]
