@@ -51,6 +51,15 @@ def test_failed_publish_leaves_previous_version_readable(spark, scratch):
     assert rows(store.read_published("s", schema)) == [(3, 3, 3.0)]
 
 
+def test_partitioned_version_has_one_file_per_small_partition(spark, scratch):
+    store = Store(spark, scratch)
+    df = spark.range(0, 400, 1, 8).select((F.col("id") % 5).alias("nightid"), F.col("id").alias("objid"), F.lit(1.0).alias("v"))
+    store.publish("t", df, partition_by="nightid")
+    back = store.read_published("t", df.schema)
+    assert rows(back) == rows(df)
+    assert len(back.inputFiles()) == 5
+
+
 def test_parts_are_replaced_alone(spark, scratch):
     store = Store(spark, scratch)
     schema = spark.createDataFrame([], SCHEMA).schema
