@@ -118,3 +118,16 @@ def test_matches_duckdb(spark, data_dir, sample):
 
     root = f"{data_dir}/{sample}"
     assert_same_rows(jobs.search_targets(spark, root), duck(root), SEARCH_TARGETS_SQL)
+
+
+def test_search_of_chosen_pairs_finds_their_rows_only(spark):
+    ephem = [(o, 2458800.5 + d, 10.0 + d, 0.0) for o in (1, 2) for d in range(4)]
+    points = [(pid, 2458801.0 + pid // 2, 10.5 + pid // 2, 0.0, 1.0) for pid in range(4)]
+    p, e, t = tables(spark, ephem, points)
+    p = p.withColumn("nightid", p.pid)  # two nights share each day
+    assert search_targets(p, e, t).count() == 8
+    # a pair given twice counts once, and one without a night finds nothing
+    pairs = spark.createDataFrame([(1, 0), (1, 0), (1, 3), (2, 1), (2, None)], "objid bigint, nightid bigint")
+    got = search_targets(p, e, t, pairs=pairs)
+    assert got.columns == search_targets(p, e, t).columns
+    assert sorted((r.objid, r.pid) for r in got.collect()) == [(1, 0), (1, 3), (2, 1)]
