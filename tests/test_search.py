@@ -1,6 +1,9 @@
 """The bucketed space-time search against brute force and edge cases."""
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 import pytest
 
@@ -31,6 +34,25 @@ def test_plan_has_no_cartesian_or_nested_loop(spark, data_dir):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def largest_method(df) -> int:
+    """Bytes of the largest method that Spark generates for a query."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("codegen")
+    return max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue()))
+
+
+# Java interprets methods of over 8000 bytes instead of compiling them.
+@pytest.mark.parametrize("query", ["night_completeness"])
+def test_search_is_compiled(spark, data_dir, query):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the whole plan is then known before it runs
+    try:
+        assert largest_method(getattr(jobs, query)(spark, f"{data_dir}/sf0.001")) <= 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def tables(spark, ephem, points):
     targets = frame(spark, schemas.TARGETS, [{"objid": o, "desg": f"T{o}"} for o in {e[0] for e in ephem}])
     eph = frame(spark, schemas.EPHEMERIDES, [
