@@ -96,6 +96,8 @@ def test_forced_photometry_gives_magnitudes_or_limits(spark):
     assert got[1].noise == pytest.approx(noise) and got[1].mag == pytest.approx(25 - 2.5 * np.log10(got[1].flux))
     assert got[2].mag == pytest.approx(25 - 2.5 * np.log10(3 * noise)) and got[2].mag_err is None
     assert (got[5].noise, got[5].mag, got[4].flux) == (0.0, None, None)
+    tiled = predicted.where("objid != 4")  # all that have a tile
+    assert {r.objid: r for r in images.forced_photometry(predicted, tiles, places=tiled).collect()} == got
 
 
 def test_entries_of_one_body_are_merged(spark):
