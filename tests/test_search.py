@@ -43,7 +43,7 @@ def largest_method(df) -> int:
 
 
 # Java interprets methods of over 8000 bytes instead of compiling them.
-@pytest.mark.parametrize("query", ["night_completeness"])
+@pytest.mark.parametrize("query", ["night_completeness", "search_targets"])
 def test_search_is_compiled(spark, data_dir, query):
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # the whole plan is then known before it runs
